@@ -60,11 +60,10 @@ def without_stop_words(token_list: Column, stop_words: tuple[str, ...] = STOP_WO
 
 
 def bigrams(token_list: Column) -> Column:
-    """Adjacent tokens joined by one space; fewer than two tokens give an empty list."""
+    """Adjacent tokens joined by one space; fewer than two tokens give an empty list.
+
+    ``token_list`` should be a column reference: the lambda reads it once per element."""
     tail = F.slice(token_list, 2, F.greatest(F.size(token_list) - 1, F.lit(0)))
     return F.transform(tail, lambda w, i: F.concat(F.get(token_list, i), F.lit(" "), w))
 
 
-def text_bigrams(c: str | Column, stop_words: tuple[str, ...] = STOP_WORDS) -> Column:
-    """Bigrams of the stop-filtered tokens of a projected text."""
-    return bigrams(without_stop_words(tokens(c), stop_words))

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spamlane.functions.text import TEXT_FIELDS, bigrams, text_bigrams, tokens, without_stop_words
+from spamlane.functions.text import TEXT_FIELDS, bigrams, tokens, without_stop_words
 
 VECTOR_SIZE = 5
 MAX_BROADCAST_VOCABULARY = 2_000_000
@@ -35,14 +35,21 @@ def stop_filtered(emails: DataFrame, key_cols: Sequence[str] = ("msg_id",)) -> D
 
 
 def bigram_lists(emails: DataFrame, key_cols: Sequence[str] = ("msg_id",)) -> DataFrame:
-    return per_field(emails, key_cols, lambda c: bigrams(without_stop_words(tokens(c))), "bigrams")
+    filtered = stop_filtered(emails, key_cols)
+    return filtered.select(*key_cols, "field", bigrams(F.col("tokens")).alias("bigrams"))
 
 
 def with_bigrams(emails: DataFrame) -> DataFrame:
-    """Adds ``subject_bigrams`` and ``body_bigrams`` from the projected texts."""
-    return emails.withColumn("subject_bigrams", text_bigrams(F.col("subject"))).withColumn(
-        "body_bigrams", text_bigrams(F.col("body"))
-    )
+    """Adds ``subject_bigrams`` and ``body_bigrams`` from the projected texts.
+
+    The stop-filtered tokens are a column of their own first: the bigram lambda reads the list once
+    per element, and over a column reference that is a lookup rather than a re-tokenization."""
+    out = emails
+    for f in TEXT_FIELDS:
+        out = out.withColumn(f"_{f}_tokens", without_stop_words(tokens(F.col(f))))
+    for f in TEXT_FIELDS:
+        out = out.withColumn(f"{f}_bigrams", bigrams(F.col(f"_{f}_tokens")))
+    return out.drop(*[f"_{f}_tokens" for f in TEXT_FIELDS])
 
 
 def vocabulary(bigram_rows: DataFrame, min_count: int = 0) -> DataFrame:
@@ -96,10 +103,7 @@ def document_vectors(
     ``<field>_n_known`` and ``<field>_vector`` for both fields; ``carry`` columns pass through.
     """
     per_field_vectors = "field" in vectors.columns
-    tagged = [
-        F.transform(f"{f}_bigrams", lambda b, f=f: F.struct(F.lit(f).alias("field"), b.alias("bigram")))
-        for f in TEXT_FIELDS
-    ]
+    tagged = [F.transform(f"{f}_bigrams", _tag_with(f)) for f in TEXT_FIELDS]
     exploded = df.select(
         *key_cols, *carry, *vector_keys,
         *[F.size(f"{f}_bigrams").alias(f"_{f}_n") for f in TEXT_FIELDS],
@@ -128,6 +132,13 @@ def document_vectors(
     return out.drop(*[f"_{f}_s{j}" for f in TEXT_FIELDS for j in range(dim)])
 
 
+def _tag_with(field: str) -> Callable[[Column], Column]:
+    def tag(b: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), b.alias("bigram"))
+
+    return tag
+
+
 def long_vectors(wide: DataFrame, key_cols: Sequence[str], suffixes: Sequence[str]) -> DataFrame:
     """Per-field long form of the ``<field>_<suffix>`` columns."""
     entries = [

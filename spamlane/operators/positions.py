@@ -65,23 +65,27 @@ def number_rows(
 
 def number_in_scan_order(
     df: DataFrame,
-    file_col: str,
-    block_col: str,
+    group_cols: Sequence[str],
+    split_cols: Sequence[str],
     pos_col: str = "pos",
-    file_size_col: str | None = None,
+    group_rows_col: str | None = None,
 ) -> DataFrame:
-    """Numbers rows of files in the order a file scan reads them, from 0 within each file.
+    """Numbers rows in the order a file scan reads them, from 0 within each group.
 
     ``df`` must come straight from a file scan and carry ``monotonically_increasing_id`` taken at the
-    scan, named ``_scan_id``, plus each row's file and split start (``_metadata.file_path`` and
-    ``_metadata.file_block_start``). Rows of one split are contiguous in one task, so counts per split
-    ordered by split start give every split's offset within its file.
+    scan, named ``_scan_id``. ``split_cols`` identify a file split and order the splits within the
+    group, e.g. (``_metadata.file_path``, ``_metadata.file_block_start``). Rows of one split are
+    contiguous in one task, so per-split counts ordered by split give each split's offset; the
+    counts table has one row per split.
     """
-    counts = df.groupBy(file_col, block_col).agg(F.min("_scan_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(file_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
+    group_cols, split_cols = list(group_cols), list(split_cols)
+    counts = df.groupBy(*group_cols, *split_cols).agg(
+        F.min("_scan_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    before = Window.partitionBy(*group_cols).orderBy(*split_cols).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    if file_size_col:
-        offsets = offsets.withColumn(file_size_col, F.sum("_n").over(Window.partitionBy(file_col)))
-    out = df.join(offsets.drop("_n"), [file_col, block_col])
+    if group_rows_col:
+        offsets = offsets.withColumn(group_rows_col, F.sum("_n").over(Window.partitionBy(*group_cols)))
+    out = df.join(offsets.drop("_n"), [*group_cols, *split_cols])
     out = out.withColumn(pos_col, (F.col("_offset") + F.col("_scan_id") - F.col("_first")).cast("long"))
     return out.drop("_first", "_offset", "_scan_id")

@@ -34,11 +34,21 @@ def norm(v, digits=9):
     return v
 
 
-def rows_of(values, digits=9):
-    return sorted((norm(tuple(r), digits) for r in values), key=repr)
+def rows_of(values, digits=6):
+    """Rows sorted by their rounded form, each kept exact for the tolerant comparison."""
+    exact = [norm(tuple(r), 15) for r in values]
+    return [e for _, e in sorted(((repr(norm(e, digits)), e) for e in exact), key=lambda p: p[0])]
 
 
-def assert_same(df, sql: str, tables_dir: str, digits: int = 9):
+def close(a, b, rel=1e-9, abs_tol=1e-12):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, sql: str, tables_dir: str, digits: int = 6):
     got = rows_of(df.collect(), digits)
     con = duck(tables_dir)
     res = con.execute(sql)
@@ -46,5 +56,5 @@ def assert_same(df, sql: str, tables_dir: str, digits: int = 9):
     names = [d[0] for d in res.description]
     assert df.columns == names, (df.columns, names)
     assert len(got) == len(want), (len(got), len(want))
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not close(g, w)]
     assert not bad, bad[:3]
