@@ -178,3 +178,148 @@ def alpha_sweep(spark: SparkSession, tables_dir: str, batch_size: int = 10000, s
                 )
             )
     return reduce(DataFrame.unionByName, parts)
+
+
+def _nb_state_sql(kind: str, binarize: float = 0.0) -> str:
+    if kind == nb.MULTINOMIAL:
+        stats = ", ".join(f"sum(features[{j}]) AS s{j}" for j in range(1, 11))
+    else:
+        stats = ", ".join(f"count(*) FILTER (WHERE features[{j}] > {binarize}) AS s{j}" for j in range(1, 11))
+    cum = ", ".join(f"sum(coalesce(s{j}, 0)) OVER w AS c{j}" for j in range(1, 11))
+    total = " + ".join(f"c{j}" for j in range(1, 11))
+    if kind == nb.MULTINOMIAL:
+        arrays = (
+            f"[{', '.join(f'CAST(c{j} AS DOUBLE)' for j in range(1, 11))}] AS sums, "
+            f"[{', '.join(f'(c{j} + 1.0) / ({total} + 10.0)' for j in range(1, 11))}] AS theta"
+        )
+    else:
+        arrays = (
+            f"[{', '.join(f'CAST(c{j} AS BIGINT)' for j in range(1, 11))}] AS active, "
+            f"[{', '.join(f'(c{j} + 1.0) / (n_rows + 2.0)' for j in range(1, 11))}] AS p"
+        )
+    return f"""
+WITH g AS (SELECT DISTINCT batch_id, label FROM (SELECT batch_id FROM feature_rows), (SELECT unnest([0, 1]) AS label)),
+s AS (SELECT batch_id, label, COUNT(*) AS n, {stats} FROM feature_rows WHERE NOT holdout GROUP BY ALL),
+c AS (
+  SELECT g.batch_id, g.label, CAST(sum(coalesce(s.n, 0)) OVER w AS BIGINT) AS n_rows, {cum}
+  FROM g LEFT JOIN s USING (batch_id, label)
+  WINDOW w AS (PARTITION BY g.label ORDER BY g.batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT batch_id, label, n_rows, {arrays} FROM c
+"""
+
+
+def _nb_predictions_sql(kind: str, binarize: float = 0.0) -> str:
+    if kind == nb.MULTINOMIAL:
+        terms = "list_sum(list_transform(range(1, 11), lambda j: r.features[j] * ln(s.theta[j])))"
+    else:
+        terms = (
+            f"list_sum(list_transform(range(1, 11), lambda j: CASE WHEN r.features[j] > {binarize} "
+            "THEN ln(s.p[j]) ELSE ln(1 - s.p[j]) END))"
+        )
+    return f"""
+WITH st AS ({_nb_state_sql(kind, binarize)}),
+sc AS (
+  SELECT r.row_id, r.batch_id, r.label, r.holdout, s.label AS c, s.n_rows,
+         sum(s.n_rows) OVER (PARTITION BY r.row_id) AS total,
+         CASE WHEN s.n_rows > 0 THEN ln(s.n_rows / sum(s.n_rows) OVER (PARTITION BY r.row_id)) + {terms} END AS score
+  FROM feature_rows r JOIN st s ON s.batch_id = r.batch_id
+),
+pr AS (
+  SELECT row_id, batch_id, label, holdout,
+         CASE WHEN max(total) = 0 THEN NULL
+              WHEN max(n_rows) FILTER (WHERE c = 0) = 0 THEN 1
+              WHEN max(n_rows) FILTER (WHERE c = 1) = 0 THEN 0
+              WHEN max(score) FILTER (WHERE c = 1) > max(score) FILTER (WHERE c = 0) THEN 1 ELSE 0 END AS prediction
+  FROM sc GROUP BY ALL
+)
+SELECT * FROM pr
+"""
+
+
+def _metrics_sql(predictions: str) -> str:
+    return f"""
+WITH p AS ({predictions}),
+a AS (
+  SELECT batch_id, COUNT(*) FILTER (WHERE NOT holdout) AS n_train, COUNT(*) FILTER (WHERE holdout) AS n_test,
+         CAST(COUNT(*) FILTER (WHERE holdout AND prediction = 1 AND label = 1) AS DOUBLE) AS tp,
+         CAST(COUNT(*) FILTER (WHERE holdout AND prediction = 1 AND label = 0) AS DOUBLE) AS fp,
+         CAST(COUNT(*) FILTER (WHERE holdout AND prediction = 0 AND label = 1) AS DOUBLE) AS fn,
+         CAST(COUNT(*) FILTER (WHERE holdout AND prediction = 0 AND label = 0) AS DOUBLE) AS tn
+  FROM p GROUP BY batch_id
+),
+m AS (
+  SELECT *, tp + fp + fn + tn AS n,
+         CASE WHEN tp + fp + fn + tn > 0 THEN CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END END AS pr,
+         CASE WHEN tp + fp + fn + tn > 0 THEN CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END END AS re
+  FROM a WHERE n_test > 0
+)
+SELECT batch_id, n_train, n_test,
+       CASE WHEN n < 2 THEN NULL
+            WHEN (tp + fn) * (tn + fp) = 0 THEN CASE WHEN fp + fn = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - (fp + fn) * n / ((tp + fn) * (tn + fp)) END AS r2,
+       CASE WHEN n > 0 THEN (tp + tn) / n END AS accuracy, pr AS precision, re AS recall,
+       CASE WHEN pr + re > 0 THEN 2 * pr * re / (pr + re) END AS f1
+FROM m
+"""
+
+
+CLASS_SET_SQL = """
+SELECT DISTINCT label FROM feature_rows
+WHERE NOT holdout AND batch_id = (SELECT min(batch_id) FROM feature_rows WHERE NOT holdout)
+"""
+MNB_STATE_SQL = _nb_state_sql(nb.MULTINOMIAL)
+BNB_STATE_SQL = _nb_state_sql(nb.BERNOULLI)
+MNB_PREDICT_SQL = f"SELECT row_id, batch_id, CAST(prediction AS INTEGER) AS prediction FROM ({_nb_predictions_sql(nb.MULTINOMIAL)}) WHERE holdout"
+BNB_PREDICT_SQL = f"SELECT row_id, batch_id, CAST(prediction AS INTEGER) AS prediction FROM ({_nb_predictions_sql(nb.BERNOULLI)}) WHERE holdout"
+MNB_BATCH_METRICS_SQL = _metrics_sql(_nb_predictions_sql(nb.MULTINOMIAL))
+BNB_BATCH_METRICS_SQL = _metrics_sql(_nb_predictions_sql(nb.BERNOULLI))
+BINARIZE_SWEEP_SQL = f"""
+SELECT 0.0 AS binarize, COUNT(*) AS n_batches, avg(accuracy) AS mean_accuracy FROM ({_metrics_sql(_nb_predictions_sql(nb.BERNOULLI, 0.0))})
+UNION ALL
+SELECT 0.5, COUNT(*), avg(accuracy) FROM ({_metrics_sql(_nb_predictions_sql(nb.BERNOULLI, 0.5))})
+"""
+
+
+def _sgd_states_sql(alpha: float = 1e-4) -> str:
+    x = "tr.x"
+    eta = f"(1.0 / ({alpha} * ({alpha ** -0.75} + s.t)))"
+    u = f"(CASE WHEN tr.y * (list_sum(list_transform(range(1, 11), lambda j: s.w[j] * {x}[j])) + s.b) <= 1 THEN {eta} * tr.y ELSE 0.0 END)"
+    return f"""
+WITH RECURSIVE tr AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY batch_id, row_id) AS k, batch_id, features AS x,
+         CASE WHEN label = 1 THEN 1.0 ELSE -1.0 END AS y
+  FROM feature_rows WHERE NOT holdout
+),
+s(k, batch_id, w, b, t) AS (
+  SELECT 0, NULL::BIGINT, [0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0]::DOUBLE[], 0.0::DOUBLE, 0::BIGINT
+  UNION ALL
+  SELECT tr.k, tr.batch_id,
+         list_transform(range(1, 11), lambda j: greatest(0.0, 1 - {eta} * {alpha}) * s.w[j] + {u} * {x}[j]),
+         s.b + {u}, s.t + 1
+  FROM s JOIN tr ON tr.k = s.k + 1
+),
+b AS (SELECT DISTINCT batch_id FROM feature_rows),
+last AS (
+  SELECT b.batch_id, max(s.k) AS k FROM b LEFT JOIN s ON s.batch_id <= b.batch_id AND s.k > 0 GROUP BY b.batch_id
+)
+SELECT last.batch_id,
+       coalesce(s.w, [0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0]::DOUBLE[]) AS weights,
+       coalesce(s.b, 0.0) AS intercept, CAST(coalesce(s.t, 0) AS BIGINT) AS t
+FROM last LEFT JOIN s ON s.k = last.k
+"""
+
+
+SGD_STATE_SQL = _sgd_states_sql()
+_SGD_SCORES_SQL = f"""
+SELECT r.row_id, r.batch_id, r.label, r.holdout,
+       list_sum(list_transform(range(1, 11), lambda j: st.weights[j] * r.features[j])) + st.intercept AS score
+FROM feature_rows r JOIN ({SGD_STATE_SQL}) st USING (batch_id)
+"""
+SGD_PREDICT_SQL = f"""
+SELECT row_id, batch_id, score, CAST(CASE WHEN score > 0 THEN 1 ELSE 0 END AS INTEGER) AS prediction
+FROM ({_SGD_SCORES_SQL}) WHERE holdout
+"""
+SGD_BATCH_METRICS_SQL = _metrics_sql(
+    f"SELECT row_id, batch_id, label, holdout, CASE WHEN score > 0 THEN 1 ELSE 0 END AS prediction FROM ({_SGD_SCORES_SQL})"
+)

@@ -260,3 +260,20 @@ CENTROID_HISTORY_SQL = f"""
 SELECT run, batch_no, cluster, CAST(d - 1 AS INTEGER) AS dim, centroid[d] AS value
 FROM ({CENTROID_SCAN_SQL}), (SELECT unnest(range(1, 11)) AS d)
 """
+
+KMEANS_ACCURACY_SQL = f"""
+WITH k AS (SELECT * FROM metric_logs WHERE regexp_matches(log_path, '{_K}') AND trim(line) <> ''),
+h AS (
+  SELECT log_path, min(line_no) AS hline, arg_min(line, line_no) AS header FROM k GROUP BY log_path
+),
+d AS (
+  SELECT k.log_path, k.line_no, k.line, list_position(list_transform(string_split(h.header, ','), lambda c: trim(c)), 'acc') AS idx
+  FROM k JOIN h USING (log_path)
+  WHERE k.line_no <> h.hline AND lower(trim(split_part(k.line, ',', 1))) <> 'score'
+)
+SELECT regexp_extract(log_path, '{_K}', 1) AS run,
+       CAST(ROW_NUMBER() OVER (PARTITION BY log_path ORDER BY line_no) AS INTEGER) AS batch_no,
+       CASE WHEN trim(split_part(line, ',', idx)) = '' OR lower(trim(split_part(line, ',', idx))) = 'nan' THEN NULL
+            ELSE TRY_CAST(trim(split_part(line, ',', idx)) AS DOUBLE) END AS accuracy
+FROM d
+"""

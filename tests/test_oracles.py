@@ -2,7 +2,7 @@
 
 import pytest
 
-from spamlane.plans import email_jobs, report_jobs, text_jobs
+from spamlane.plans import codec_jobs, email_jobs, learner_jobs, report_jobs, text_jobs
 from tests.compare import assert_same
 
 CASES = [
@@ -18,7 +18,13 @@ CASES = [
     (report_jobs, n)
     for n in (
         "metric_log_scan", "metric_series", "classifier_comparison", "run_averages", "batch_size_grid",
-        "alpha_comparison", "centroid_scan", "centroid_history",
+        "alpha_comparison", "centroid_scan", "centroid_history", "kmeans_accuracy",
+    )
+] + [(codec_jobs, "union_splits")] + [
+    (learner_jobs, n)
+    for n in (
+        "class_set", "mnb_state", "bnb_state", "mnb_predict", "bnb_predict", "mnb_batch_metrics", "bnb_batch_metrics",
+        "binarize_sweep", "sgd_state", "sgd_predict", "sgd_batch_metrics",
     )
 ]
 
