@@ -1,12 +1,11 @@
 """Row positions without an unpartitioned window.
 
 The rows are range-partitioned on (group, order) keys and sorted within each partition; every row
-gets Spark's monotonically increasing id, whose low bits count rows inside the partition. A small
-table of per-(group, partition) counts then gives each partition's offset, and the position is that
-offset plus the row's index inside the partition. The counts table has fewer rows than partitions
-plus groups, so it is broadcast. Both branches read the same range exchange, which Spark reuses
-within the query, and the order keys must be unique so that a recomputed partition numbers its rows
-the same way.
+gets its partition id and Spark's monotonically increasing id, whose low bits count rows inside the
+partition. That numbered table is written once to the shared run folder, so every later use sees the
+same numbering even if a task is retried. A small table of per-(group, partition) counts then gives
+each partition's offset, and the position is that offset plus the row's index inside the partition.
+The counts table has fewer rows than partitions plus groups, so it is broadcast.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spamlane.session import shuffle_partitions
+from spamlane.session import new_run_dir, shuffle_partitions
 
 _PID, _MID = "_pos_pid", "_pos_mid"
 _PARTITION_SHIFT = 1 << 33
@@ -39,12 +38,16 @@ def number_rows(
     group_cols, order_cols = list(group_cols), list(order_cols)
     keys = group_cols + order_cols
     n = num_partitions or shuffle_partitions(df.sparkSession)
-    ranged = (
+    spark = df.sparkSession
+    path = new_run_dir(spark, "positions")
+    (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
+        .write.parquet(path)
     )
+    ranged = spark.read.parquet(path)
     counts = ranged.groupBy(*group_cols, _PID).agg(F.min(_MID).alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
