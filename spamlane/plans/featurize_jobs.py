@@ -3,7 +3,6 @@ batch the way the original per-batch pipeline did."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,7 +93,9 @@ def per_batch_features(
     The batch fits are independent, so they run concurrently; the vectors of all batches then go
     into one table, and a single distributed plan looks them up per batch and scales per batch."""
     bigrams = materialize(emails, f"{run_dir}/bigrams", batch_cols)
-    keys = [tuple(r) for r in bigrams.select(*batch_cols).distinct().collect()]
+    nonempty = bigrams.groupBy(*batch_cols).agg(
+        *[F.max(F.size(f"{f}_bigrams")).alias(f) for f in TEXT_FIELDS]
+    ).collect()
 
     def batch_filter(key):
         cond = None
@@ -103,25 +104,27 @@ def per_batch_features(
             cond = part if cond is None else cond & part
         return cond
 
-    jobs = [((key, f), _field_sentences(bigrams.filter(batch_filter(key)), f)) for key in keys for f in TEXT_FIELDS]
-    fitted = W.fit_many(jobs, seed, parallelism)
+    jobs = []
+    for r in nonempty:
+        key = tuple(r[c] for c in batch_cols)
+        for f in TEXT_FIELDS:
+            if r[f] and r[f] > 0:
+                jobs.append(((key, f), _field_sentences(bigrams.filter(batch_filter(key)), f)))
     vocab_dir = f"{run_dir}/vocab"
     schema = ", ".join(f"{c} {bigrams.schema[c].dataType.simpleString()}" for c in batch_cols)
     spark.createDataFrame([], f"{schema}, field string, bigram string, vector array<double>").write.mode(
         "overwrite"
     ).parquet(f"{vocab_dir}/fit=-1")
+    names = {k: i for i, (k, _) in enumerate(jobs)}
 
-    def save(item):
-        i, ((key, f), vec) = item
-        if vec is None:
-            return
+    def save(job_key, vec):
+        key, f = job_key
         lits = [F.lit(v).cast(bigrams.schema[c].dataType).alias(c) for c, v in zip(batch_cols, key)]
         vec.select(*lits, F.lit(f).alias("field"), "bigram", "vector").write.mode("overwrite").parquet(
-            f"{vocab_dir}/fit={i}"
+            f"{vocab_dir}/fit={names[job_key]}"
         )
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(save, enumerate(fitted.items())))
+    W.fit_many(jobs, seed, parallelism, on_fitted=save)
     vocab = spark.read.parquet(vocab_dir).drop("fit")
     carry = [c for c in bigrams.columns if c not in ("msg_id", "subject_bigrams", "body_bigrams", *batch_cols)]
     dv = X.document_vectors(bigrams, vocab, ["msg_id"], carry=carry + batch_cols, vector_keys=batch_cols)
