@@ -41,6 +41,17 @@ def _metrics_row(predicted: DataFrame) -> dict:
     return row.asDict()
 
 
+def _batch_metrics_row(predicted: DataFrame) -> dict:
+    """One pass over a batch's rows: n_train, n_test and the metrics over its holdout rows."""
+    hold = F.col("holdout")
+    agg = predicted.agg(
+        F.count_if(~hold).alias("n_train"), F.count_if(hold).alias("n_test"),
+        *confusion_counts(F.when(hold, F.col("label")), F.when(hold, F.col("prediction"))),
+    )
+    cols = metric_columns(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn"))
+    return agg.select("n_train", "n_test", *cols).collect()[0].asDict()
+
+
 class FeatureStreamTrainer:
     """Trains ``model`` on a stream of feature batches, one ``batch_id`` at a time in ascending order
     however the micro-batches group them. Writes ``state`` snapshots and ``metrics`` rows."""
@@ -65,14 +76,11 @@ class FeatureStreamTrainer:
                 if latest is not None and b <= latest:
                     continue
                 rows = batch.filter(F.col("batch_id") == b)
-                train = rows.filter(~F.col("holdout"))
-                state = self.model.update(state, train)
-                n_train = train.count()
-                holdout = rows.filter("holdout")
-                if holdout.limit(1).count() > 0:
-                    m = _metrics_row(self.model.predict(state, holdout))
+                state = self.model.update(state, rows.filter(~F.col("holdout")))
+                m = _batch_metrics_row(self.model.predict(state, rows))
+                if m["n_test"] > 0:
                     out = self.spark.createDataFrame(
-                        [(int(b), int(n_train), int(m["n_test"]), *[m[k] for k in METRICS])],
+                        [(int(b), int(m["n_train"]), int(m["n_test"]), *[m[k] for k in METRICS])],
                         "batch_id long, n_train long, n_test long, " + ", ".join(f"{k} double" for k in METRICS),
                     )
                     out.coalesce(1).write.mode("overwrite").parquet(f"{self.run_dir}/metrics/batch_id={b}")
