@@ -5,7 +5,8 @@ gets its partition id and Spark's monotonically increasing id, whose low bits co
 partition. That numbered table is written once to the shared run folder, so every later use sees the
 same numbering even if a task is retried. A small table of per-(group, partition) counts then gives
 each partition's offset, and the position is that offset plus the row's index inside the partition.
-The counts table has fewer rows than partitions plus groups, so it is broadcast.
+The counts table has fewer rows than partitions plus groups; it is broadcast when a count confirms
+it is small.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spamlane.operators.state_join import sized_broadcast
 from spamlane.session import new_run_dir, shuffle_partitions
 
 _PID, _MID = "_pos_pid", "_pos_mid"
 _PARTITION_SHIFT = 1 << 33
+MAX_OFFSET_ROWS = 1_000_000
 
 
 def number_rows(
@@ -58,7 +61,7 @@ def number_rows(
         totals = counts.groupBy(_PID).agg(F.sum("_n").alias("_pn"))
         totals = totals.withColumn("_global_offset", F.coalesce(F.sum("_pn").over(per_pid), F.lit(0)))
         offsets = offsets.join(totals.select(_PID, "_global_offset"), _PID)
-    out = ranged.join(F.broadcast(offsets.drop("_n")), [*group_cols, _PID])
+    out = ranged.join(sized_broadcast(offsets.drop("_n"), MAX_OFFSET_ROWS), [*group_cols, _PID])
     out = out.withColumn(pos_col, (F.col("_offset") + F.col(_MID) - F.col("_first")).cast("long"))
     if global_pos_col:
         within = F.col(_MID) - F.col(_PID).cast("long") * F.lit(_PARTITION_SHIFT)

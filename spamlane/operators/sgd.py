@@ -15,7 +15,8 @@ mixing); t advances by the largest shard.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +39,6 @@ class LinearState:
         return cls([0.0] * dim, 0.0, 0)
 
 
-@dataclass
-class BatchStates:
-    """States after each trained batch, in batch order."""
-
-    rows: list[tuple[int, LinearState, int]] = field(default_factory=list)
-
-
 def _step(acc: Column, r: Column, alpha: float, dim: int) -> Column:
     w, b, t = acc["w"], acc["b"], acc["t"]
     x, y = r["x"], r["y"]
@@ -100,62 +94,66 @@ def _fold_rows(rows: DataFrame, start: LinearState, alpha: float, dim: int, grou
     return grouped.agg(*cols).collect()
 
 
-def plan_chunks(counts: list[tuple[int, int]], shard_rows: int) -> list[tuple[int, int, int]]:
-    """Groups (batch, training rows) in batch order into (first, last, rows) chunks of at most
-    ``shard_rows`` rows; a batch over the limit forms a chunk of its own."""
-    chunks: list[tuple[int, int, int]] = []
-    lo = hi = None
+def plan_chunks(counts: Iterable[tuple[int, int]], shard_rows: int) -> Iterator[list[tuple[int, int]]]:
+    """Groups (batch, training rows), in batch order, into runs of consecutive batches with at most
+    ``shard_rows`` training rows together; a batch over the limit is a run of its own. Batches
+    without training rows join the current run. Consumes the counts as a stream."""
+    run: list[tuple[int, int]] = []
     total = 0
     for b, n in counts:
-        if n == 0:
-            continue
-        if lo is not None and (total + n > shard_rows or n > shard_rows):
-            chunks.append((lo, hi, total))
-            lo, total = None, 0
-        if lo is None:
-            lo = b
-        hi, total = b, total + n
-    if lo is not None:
-        chunks.append((lo, hi, total))
-    return chunks
+        if run and n > 0 and (total + n > shard_rows or n > shard_rows):
+            yield run
+            run, total = [], 0
+        run.append((b, n))
+        total += n
+    if run:
+        yield run
 
 
 def train_batches(
     train: DataFrame,
-    counts: list[tuple[int, int]],
+    counts: Iterable[tuple[int, int]],
     start: LinearState,
     alpha: float = DEFAULT_ALPHA,
     dim: int = 10,
     shard_rows: int = DEFAULT_SHARD_ROWS,
     shards_per_batch: int | None = None,
     seed: int = 17,
-) -> dict[int, tuple[LinearState, int]]:
+) -> Iterator[tuple[int, LinearState, int]]:
     """Trains on ``train`` (batch_id, row_id, features, label; training rows only), whose per-batch
-    row counts are ``counts`` in batch order. Returns batch -> (state after it, shards used)."""
-    states: dict[int, tuple[LinearState, int]] = {}
+    training-row counts arrive as ``counts`` in batch order. Yields (batch, state after it, shards
+    used) for every batch in ``counts``, one chunk job at a time."""
     state = start
-    if shards_per_batch:
-        chunks = [(b, b, n) for b, n in counts if n > 0]
-    else:
-        chunks = plan_chunks(counts, shard_rows)
-    for lo, hi, n in chunks:
+    runs = ([[c]] for c in counts) if shards_per_batch else ([r] for r in plan_chunks(counts, shard_rows))
+    for (run,) in runs:
+        trained = [(b, n) for b, n in run if n > 0]
+        if not trained:
+            for b, _ in run:
+                yield b, state, 0
+            continue
+        lo, hi = trained[0][0], trained[-1][0]
+        n = sum(c for _, c in trained)
         part = train.filter((F.col("batch_id") >= lo) & (F.col("batch_id") <= hi))
         shards = shards_per_batch or (1 if n <= shard_rows else math.ceil(n / shard_rows))
+        after: dict[int, tuple[LinearState, int]] = {}
         if shards == 1:
             (row,) = _fold_rows(part, state, alpha, dim)
             for s in row["states"]:
-                state = LinearState(list(s["w"]), s["b"], s["t"])
-                states[s["batch_id"]] = (state, 1)
-            continue
-        shard = F.pmod(F.xxhash64(F.lit(seed), F.col("row_id")), F.lit(shards))
-        results = _fold_rows(part, state, alpha, dim, group=shard)
-        total = sum(r["n"] for r in results)
-        ends = [r["states"][-1] for r in results]
-        w = [sum(r["n"] * e["w"][j] for r, e in zip(results, ends)) / total for j in range(dim)]
-        b = sum(r["n"] * e["b"] for r, e in zip(results, ends)) / total
-        state = LinearState(w, b, state.t + max(r["n"] for r in results))
-        states[lo] = (state, len(results))
-    return states
+                after[s["batch_id"]] = (LinearState(list(s["w"]), s["b"], s["t"]), 1)
+        else:
+            shard = F.pmod(F.xxhash64(F.lit(seed), F.col("row_id")), F.lit(shards))
+            results = _fold_rows(part, state, alpha, dim, group=shard)
+            total = sum(r["n"] for r in results)
+            ends = [r["states"][-1] for r in results]
+            w = [sum(r["n"] * e["w"][j] for r, e in zip(results, ends)) / total for j in range(dim)]
+            b = sum(r["n"] * e["b"] for r, e in zip(results, ends)) / total
+            after[lo] = (LinearState(w, b, state.t + max(r["n"] for r in results)), len(results))
+        for b, _ in run:
+            if b in after:
+                state, used = after[b]
+                yield b, state, used
+            else:
+                yield b, state, 0
 
 
 def score(rows: DataFrame, state: DataFrame, dim: int = 10, batch_col: str = "batch_id") -> DataFrame:

@@ -8,6 +8,7 @@ so predictions join a small materialized table rather than recomputing the train
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +42,36 @@ def materialize(df: DataFrame, path: str, sort_cols: list[str] | None = None) ->
     return df.sparkSession.read.parquet(path)
 
 
-def batch_training_counts(rows: DataFrame) -> list[tuple[int, int]]:
-    """(batch, training rows) for every batch, in batch order: one row per batch reaches the driver."""
+def batch_training_counts(rows: DataFrame) -> Iterator[tuple[int, int]]:
+    """(batch, training rows) for every batch, in batch order, streamed to the driver one partition
+    at a time."""
     agg = rows.groupBy("batch_id").agg(F.count_if(~F.col("holdout")).alias("n")).orderBy("batch_id")
-    return [(r["batch_id"], r["n"]) for r in agg.collect()]
+    for r in agg.toLocalIterator():
+        yield r["batch_id"], r["n"]
+
+
+class StateWriter:
+    """Appends per-batch state rows to a table in groups of ``flush_rows``, so a long history never
+    sits whole on the driver."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, flush_rows: int = 10_000):
+        self.spark, self.path, self.schema, self.flush_rows = spark, path, schema, flush_rows
+        self.rows: list[tuple] = []
+        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
+    def add(self, row: tuple) -> None:
+        self.rows.append(row)
+        if len(self.rows) >= self.flush_rows:
+            self.flush()
+
+    def flush(self) -> None:
+        if self.rows:
+            self.spark.createDataFrame(self.rows, self.schema).write.mode("append").parquet(self.path)
+            self.rows = []
+
+    def table(self) -> DataFrame:
+        self.flush()
+        return self.spark.read.parquet(self.path)
 
 
 def run_naive_bayes(
@@ -65,49 +92,43 @@ def run_sgd(
     shards_per_batch: int | None = None,
 ) -> LearnerRun:
     spark = rows.sparkSession
-    counts = batch_training_counts(rows)
     train = rows.filter(~F.col("holdout")).select("batch_id", "row_id", "features", "label")
+    schema = "batch_id long, weights array<double>, intercept double, t long, n_shards int"
+    writer = StateWriter(spark, f"{run_dir}/state", schema)
     states = sgd.train_batches(
-        train, counts, sgd.LinearState.zeros(dim), alpha, dim, shard_rows=shard_rows, shards_per_batch=shards_per_batch
+        train, batch_training_counts(rows), sgd.LinearState.zeros(dim), alpha, dim,
+        shard_rows=shard_rows, shards_per_batch=shards_per_batch,
     )
-    cur, shards, out = sgd.LinearState.zeros(dim), 0, []
-    for b, _ in counts:
-        if b in states:
-            cur, shards = states[b]
-        else:
-            shards = 0
-        out.append((int(b), [float(v) for v in cur.weights], float(cur.intercept), int(cur.t), int(shards)))
-    schema = "batch_id long, weights array<double>, intercept double, t long, n_shards int"
-    state = materialize(spark.createDataFrame(out, schema), f"{run_dir}/state", ["batch_id"])
+    for b, st, shards in states:
+        writer.add((int(b), [float(v) for v in st.weights], float(st.intercept), int(st.t), int(shards)))
+    state = writer.table()
     predicted = sgd.score(rows, state, dim)
     return LearnerRun(state, predicted, batch_metrics(predicted))
 
 
 def kmeans_history(
     rows: DataFrame, dim: int = DIM, start: list[list[float]] | None = None
-) -> list[tuple[int, km.Centres]]:
-    counts = batch_training_counts(rows)
+) -> Iterator[tuple[int, km.Centres]]:
+    """(batch, centres after it) for every batch in order; one assign-and-aggregate job per batch
+    with training rows."""
     train = rows.filter(~F.col("holdout")).select("batch_id", "row_id", "features", "label")
     centres = km.Centres.start(start or km.first_rows_init(train))
-    history = []
-    for b, n in counts:
+    for b, n in batch_training_counts(rows):
         if n > 0:
             centres = km.update(centres, train.filter(F.col("batch_id") == b), dim)
-        history.append((b, centres))
-    return history
+        yield b, centres
 
 
 def run_kmeans(
     rows: DataFrame, run_dir: str, dim: int = DIM, aligned: bool = False, start: list[list[float]] | None = None
 ) -> LearnerRun:
     spark = rows.sparkSession
-    history = kmeans_history(rows, dim, start)
-    out = []
-    for b, c in history:
-        majority = [km.majority_label(c.spam_counts[k], c.counts[k], k) for k in range(km.K)]
-        out.append((int(b), [[float(v) for v in cen] for cen in c.centroids], [int(n) for n in c.counts], majority))
     schema = "batch_id long, centroids array<array<double>>, counts array<long>, majority array<int>"
-    state = materialize(spark.createDataFrame(out, schema), f"{run_dir}/state", ["batch_id"])
+    writer = StateWriter(spark, f"{run_dir}/state", schema)
+    for b, c in kmeans_history(rows, dim, start):
+        majority = [km.majority_label(c.spam_counts[k], c.counts[k], k) for k in range(km.K)]
+        writer.add((int(b), [[float(v) for v in cen] for cen in c.centroids], [int(n) for n in c.counts], majority))
+    state = writer.table()
     assigned = km.assign(rows, state, dim)
     predicted = assigned.withColumn("prediction", F.col("aligned") if aligned else F.col("cluster"))
     return LearnerRun(state, predicted, batch_metrics(predicted))

@@ -134,7 +134,8 @@ class EnvelopeStreamTrainer:
         decoded = _decoded(lines)
         decoded.quarantine.write.mode("overwrite").parquet(f"{self.run_dir}/quarantine/epoch={epoch_id}")
         sizes = decoded.sizes.filter(F.col("n_rows") > 0).orderBy("file_name").collect()
-        done = self.store.committed_sources()
+        names = self.spark.createDataFrame([(r["file_name"],) for r in sizes], "source string")
+        done = self.store.committed_sources(names)
         todo = [r["file_name"] for r in sizes if r["file_name"] not in done]
         if not todo:
             return
@@ -221,16 +222,14 @@ def count_batches(spark: SparkSession, source_dir: str, run_dir: str, max_files_
 
     def process(lines: DataFrame, epoch_id: int) -> None:
         earlier = _try_read(spark, f"{run_dir}/batches")
-        last, seen = 0, set()
+        sizes = _decoded(lines).sizes.filter(F.col("n_rows") > 0)
+        last = 0
         if earlier is not None:
             prior = earlier.filter(F.col("epoch") < epoch_id)
             last = prior.agg(F.max("batch_no")).collect()[0][0] or 0
-            seen = {r["file_name"] for r in prior.select("file_name").collect()}
-        sizes = _decoded(lines).sizes.filter(F.col("n_rows") > 0).orderBy("file_name").collect()
+            sizes = sizes.join(prior.select("file_name"), "file_name", "left_anti")
         rows = []
-        for r in sizes:
-            if r["file_name"] in seen:
-                continue
+        for r in sizes.orderBy("file_name").collect():
             last += 1
             rows.append((last, r["file_name"], r["n_rows"]))
         out = spark.createDataFrame(rows, "batch_no long, file_name string, n_rows long")
