@@ -20,6 +20,13 @@ def envelope_files(spark: SparkSession, folder: str, max_files_per_trigger: int
     return raw.select(F.regexp_extract("path", r"[^/]+$", 0).alias("file_name"), F.col("content").cast("string").alias("value"))
 
 
+def envelope_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Envelope lines from a text socket, one line per envelope. A socket carries no file names, so
+    each line is keyed by the md5 of its text; a socket cannot replay, so restarts may lose lines."""
+    raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    return raw.select(F.md5("value").alias("file_name"), "value")
+
+
 FEATURE_ROW_SCHEMA = "row_id long, batch_id long, features array<double>, label int, holdout boolean"
 
 
