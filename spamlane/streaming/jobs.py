@@ -17,6 +17,7 @@ from spamlane.functions.labels import label_class, label_value
 from spamlane.functions.metrics import confusion_counts, metric_columns
 from spamlane.functions.text import projected_text, untrimmed_length
 from spamlane.operators import features as X
+from spamlane.operators.evaluation import batch_metrics
 from spamlane.sources import envelopes as V
 from spamlane.sources.snapshots import SnapshotStore
 from spamlane.streaming import models as M
@@ -41,17 +42,6 @@ def _metrics_row(predicted: DataFrame) -> dict:
     return row.asDict()
 
 
-def _batch_metrics_row(predicted: DataFrame) -> dict:
-    """One pass over a batch's rows: n_train, n_test and the metrics over its holdout rows."""
-    hold = F.col("holdout")
-    agg = predicted.agg(
-        F.count_if(~hold).alias("n_train"), F.count_if(hold).alias("n_test"),
-        *confusion_counts(F.when(hold, F.col("label")), F.when(hold, F.col("prediction"))),
-    )
-    cols = metric_columns(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn"))
-    return agg.select("n_train", "n_test", *cols).collect()[0].asDict()
-
-
 class FeatureStreamTrainer:
     """Trains ``model`` on a stream of feature batches, one ``batch_id`` at a time in ascending order
     however the micro-batches group them. Writes ``state`` snapshots and ``metrics`` rows."""
@@ -68,25 +58,24 @@ class FeatureStreamTrainer:
         return latest, self.model.from_rows(self.store.read(latest).collect())
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
+        """Advances the model through every batch_id of ``batch`` above the newest snapshot, in
+        order; scores, logs and snapshots them with one job each, whatever their number."""
         batch = batch.persist()
         try:
-            ids = [r["batch_id"] for r in batch.select("batch_id").distinct().orderBy("batch_id").collect()]
             latest, state = self._state()
-            for b in ids:
-                if latest is not None and b <= latest:
-                    continue
-                rows = batch.filter(F.col("batch_id") == b)
-                state = self.model.update(state, rows.filter(~F.col("holdout")))
-                m = _batch_metrics_row(self.model.predict(state, rows))
-                if m["n_test"] > 0:
-                    out = self.spark.createDataFrame(
-                        [(int(b), int(m["n_train"]), int(m["n_test"]), *[m[k] for k in METRICS])],
-                        "batch_id long, n_train long, n_test long, " + ", ".join(f"{k} double" for k in METRICS),
-                    )
-                    out.coalesce(1).write.mode("overwrite").parquet(f"{self.run_dir}/metrics/batch_id={b}")
-                snapshot = self.spark.createDataFrame(self.model.to_rows(state), self.model.schema)
-                self.store.write(b, snapshot, source=str(b))
-                latest = b
+            fresh = batch if latest is None else batch.filter(F.col("batch_id") > latest)
+            ids = [r["batch_id"] for r in fresh.select("batch_id").distinct().orderBy("batch_id").collect()]
+            if not ids:
+                return
+            steps = self.model.advance(state, fresh, ids)
+            rows = [(int(b), *r) for b, st in steps for r in self.model.to_rows(st)]
+            table = self.spark.createDataFrame(rows, f"batch_id long, {self.model.schema}")
+            metrics = batch_metrics(self.model.predict_table(fresh, table))
+            (
+                metrics.select("batch_id", "n_train", "n_test", *METRICS).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{self.run_dir}/metrics")
+            )
+            self.store.write_many(table, ids)
         finally:
             batch.unpersist()
 
