@@ -78,7 +78,7 @@ def featurize_fit_once(spark: SparkSession, tables_dir: str, seed: int = SEED, r
         vec = W.fit_vectors(_field_sentences(train, f), seed)
         parts.append(vec.select(F.lit(f).alias("field"), "bigram", "vector"))
     vocab = materialize(reduce(DataFrame.unionByName, parts), f"{run_dir}/featurizer/vectors")
-    dv = X.document_vectors(emails, vocab, ["msg_id"], carry=["label_value", "is_train"])
+    dv = materialize(X.document_vectors(emails, vocab, ["msg_id"], carry=["label_value", "is_train"]), f"{run_dir}/vectors")
     ranges = materialize(X.fit_minmax(dv.filter("is_train"), VECTOR_COLS), f"{run_dir}/featurizer/ranges")
     scaled = X.apply_minmax(dv, ranges, VECTOR_COLS, clip=True)
     return scaled.select("msg_id", X.assemble(scaled).alias("features"), "label_value", "is_train")
@@ -127,7 +127,9 @@ def per_batch_features(
     W.fit_many(jobs, seed, parallelism, on_fitted=save)
     vocab = spark.read.parquet(vocab_dir).drop("fit")
     carry = [c for c in bigrams.columns if c not in ("msg_id", "subject_bigrams", "body_bigrams", *batch_cols)]
-    dv = X.document_vectors(bigrams, vocab, ["msg_id"], carry=carry + batch_cols, vector_keys=batch_cols)
+    dv = materialize(
+        X.document_vectors(bigrams, vocab, ["msg_id"], carry=carry + batch_cols, vector_keys=batch_cols), f"{run_dir}/vectors"
+    )
     ranges = X.fit_minmax(dv, VECTOR_COLS, group_cols=batch_cols)
     scaled = X.apply_minmax(dv, ranges, VECTOR_COLS, group_cols=batch_cols)
     return scaled.withColumn("features", X.assemble(scaled)).drop(

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from spamlane.functions.text import STOP_WORDS
 from spamlane.operators import emails as E
 from spamlane.operators import features as X
-from spamlane.session import read_table
+from spamlane.plans.learners import materialize
+from spamlane.session import new_run_dir, read_table
 
 KEY = ["msg_id"]
 
@@ -60,7 +61,9 @@ def document_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scaled_wide(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    wide = _vectors_wide(spark, tables_dir, carry)
+    """Scaled vectors; the per-email vectors (a few numbers per email) are written once so that
+    fitting the ranges and applying them do not tokenize the texts twice."""
+    wide = materialize(_vectors_wide(spark, tables_dir, carry), f"{new_run_dir(spark, 'document_vectors')}/vectors")
     cols = ["subject_vector", "body_vector"]
     return X.apply_minmax(wide, X.fit_minmax(wide, cols), cols)
 
