@@ -112,13 +112,13 @@ FROM ({_POSITIONS_SQL})
 """
 
 
-def fixed_batches_reference_tail(spark: SparkSession, tables_dir: str, batch_size: int = DEFAULT_BATCH) -> DataFrame:
-    """Batches as the original replay tool cut them: a short tail survives only with b-1 rows."""
+def fixed_batches_replay_tail(spark: SparkSession, tables_dir: str, batch_size: int = DEFAULT_BATCH) -> DataFrame:
+    """Batches as a fixed-size replay feed cuts them: a short tail survives only with b-1 rows."""
     rows = messages(spark, tables_dir).select("msg_id", "source_file")
-    return cut_batches(rows, batch_size, tail="reference").select("msg_id", "source_file", "batch_no", "row_idx")
+    return cut_batches(rows, batch_size, tail="replay").select("msg_id", "source_file", "batch_no", "row_idx")
 
 
-FIXED_BATCHES_REFERENCE_TAIL_SQL = f"""
+FIXED_BATCHES_REPLAY_TAIL_SQL = f"""
 SELECT msg_id, source_file, CAST(pos // 100 AS BIGINT) AS batch_no, CAST(pos % 100 AS INTEGER) AS row_idx
 FROM ({_POSITIONS_SQL})
 WHERE least(100, file_rows - (pos // 100) * 100) >= 99

@@ -1,5 +1,5 @@
 """Featurizing emails with learned bigram embeddings: fit once on training rows, or refit on every
-batch the way the original per-batch pipeline did."""
+batch so that each batch is featurized only from its own rows."""
 
 from __future__ import annotations
 

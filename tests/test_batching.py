@@ -14,11 +14,11 @@ def sizes(spark, n, b, tail):
 
 def test_batch_tails(spark):
     assert sizes(spark, 8, 4, "keep") == [4, 4]
-    assert sizes(spark, 10, 4, "reference") == [4, 4]
+    assert sizes(spark, 10, 4, "replay") == [4, 4]
     assert sizes(spark, 10, 4, "keep") == [4, 4, 2]
-    assert sizes(spark, 11, 4, "reference") == [4, 4, 3]
+    assert sizes(spark, 11, 4, "replay") == [4, 4, 3]
     assert sizes(spark, 11, 4, "keep") == [4, 4, 3]
-    assert sizes(spark, 3, 1, "reference") == [1, 1, 1]
+    assert sizes(spark, 3, 1, "replay") == [1, 1, 1]
 
 
 def test_positions_match_row_number_across_partitions(spark):

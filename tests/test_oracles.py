@@ -9,7 +9,7 @@ CASES = [
     (email_jobs, n)
     for n in (
         "email_projection", "email_validation", "preview_rows", "train_test_split", "fixed_batches",
-        "fixed_batches_reference_tail", "batch_class_counts", "label_index", "label_index_by_frequency",
+        "fixed_batches_replay_tail", "batch_class_counts", "label_index", "label_index_by_frequency",
     )
 ] + [
     (text_jobs, n)
