@@ -109,3 +109,79 @@ def majority_label(spam: int, n: int, cluster: int) -> int:
     if n == 0:
         return cluster
     return 1 if spam > n - spam else 0
+
+
+CHUNK_STATE_TYPE = (
+    "array<struct<batch_id:bigint,c:array<array<double>>,n:array<bigint>,spam:array<bigint>>>"
+)
+
+
+def _fold_expr(batches: Column, start: Centres, dim: int) -> Column:
+    """Folds batches struct(batch_id, rows array<struct(x, label)>), in batch order, from ``start``.
+
+    Per batch, every row is assigned once (``transform``) to the centres held in the accumulator;
+    an inner ``aggregate`` sums the rows per cluster and its finish step moves the centres and
+    appends the snapshot, so every reference reads a bound value instead of recomputing one."""
+    ks = range(len(start.centroids))
+    zeros_s = F.array(*[F.array(*[F.lit(0.0)] * dim) for _ in ks])
+    zeros_m = F.array(*[F.lit(0).cast("long") for _ in ks])
+
+    def state(c, n, spam, out, s_, m, q, bid) -> Column:
+        return F.struct(
+            c.alias("c"), n.alias("n"), spam.alias("spam"), out.alias("out"),
+            s_.alias("s"), m.alias("m"), q.alias("q"), bid.alias("bid"),
+        )
+
+    init = state(
+        F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in start.centroids]),
+        F.array(*[F.lit(int(n)).cast("long") for n in start.counts]),
+        F.array(*[F.lit(int(n)).cast("long") for n in start.spam_counts]),
+        F.array().cast(CHUNK_STATE_TYPE), zeros_s, zeros_m, zeros_m, F.lit(None).cast("long"),
+    )
+
+    def add_row(a: Column, r: Column) -> Column:
+        hit = [r["k"] == F.lit(k) for k in ks]
+        s_ = F.array(*[
+            F.when(hit[k], F.array(*[F.get(F.get(a["s"], k), j) + F.get(r["x"], j) for j in range(dim)])).otherwise(F.get(a["s"], k))
+            for k in ks
+        ])
+        m = F.array(*[F.get(a["m"], k) + F.when(hit[k], F.lit(1)).otherwise(F.lit(0)) for k in ks])
+        q = F.array(*[F.get(a["q"], k) + F.when(hit[k] & (r["label"] == 1), F.lit(1)).otherwise(F.lit(0)) for k in ks])
+        return state(a["c"], a["n"], a["spam"], a["out"], s_, m, q, a["bid"])
+
+    def end_batch(a: Column) -> Column:
+        cents, counts, spams = [], [], []
+        for k in ks:
+            n, m = F.get(a["n"], k), F.get(a["m"], k)
+            c, s_ = F.get(a["c"], k), F.get(a["s"], k)
+            moved = F.array(*[(n.cast("double") * F.get(c, j) + F.get(s_, j)) / (n + m).cast("double") for j in range(dim)])
+            cents.append(F.when(m > 0, moved).otherwise(c))
+            counts.append(n + m)
+            spams.append(F.get(a["spam"], k) + F.get(a["q"], k))
+        c, n, spam = F.array(*cents), F.array(*counts), F.array(*spams)
+        snap = F.struct(a["bid"].alias("batch_id"), c.alias("c"), n.alias("n"), spam.alias("spam"))
+        return state(c, n, spam, F.concat(a["out"], F.array(snap)), zeros_s, zeros_m, zeros_m, a["bid"])
+
+    def step(acc: Column, batch: Column) -> Column:
+        cents = [[F.get(F.get(acc["c"], k), j) for j in range(dim)] for k in ks]
+        assigned = F.transform(
+            batch["rows"], lambda r: F.struct(r["x"].alias("x"), r["label"].alias("label"), nearest(r["x"], cents, dim).alias("k"))
+        )
+        begin = state(acc["c"], acc["n"], acc["spam"], acc["out"], zeros_s, zeros_m, zeros_m, batch["batch_id"])
+        return F.aggregate(assigned, begin, add_row, end_batch)
+
+    return F.aggregate(batches, init, step, lambda acc: acc["out"])
+
+
+def fold_chunk(chunk_rows: DataFrame, start: Centres, dim: int) -> list[tuple[int, Centres]]:
+    """One task folds a chunk of consecutive small batches; returns (batch, centres after it)."""
+    per_batch = chunk_rows.groupBy(F.col("batch_id").cast("long").alias("batch_id")).agg(
+        F.collect_list(F.struct(F.col("features").alias("x"), F.col("label").alias("label"))).alias("rows")
+    )
+    packed = F.array_sort(F.collect_list(F.struct("batch_id", "rows")), lambda a, b: F.when(
+        a["batch_id"] < b["batch_id"], F.lit(-1)).when(a["batch_id"] > b["batch_id"], F.lit(1)).otherwise(F.lit(0)))
+    (row,) = per_batch.groupBy().agg(_fold_expr(packed, start, dim).alias("states")).collect()
+    return [
+        (s["batch_id"], Centres([list(c) for c in s["c"]], list(s["n"]), list(s["spam"])))
+        for s in row["states"]
+    ]

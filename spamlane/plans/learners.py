@@ -107,16 +107,25 @@ def run_sgd(
 
 
 def kmeans_history(
-    rows: DataFrame, dim: int = DIM, start: list[list[float]] | None = None
+    rows: DataFrame, dim: int = DIM, start: list[list[float]] | None = None, chunk_rows: int = 20_000
 ) -> Iterator[tuple[int, km.Centres]]:
-    """(batch, centres after it) for every batch in order; one assign-and-aggregate job per batch
-    with training rows."""
+    """(batch, centres after it) for every batch in order. Runs of consecutive batches with at most
+    ``chunk_rows`` training rows together are folded in one task; a larger batch is one
+    data-parallel assign-and-aggregate job."""
     train = rows.filter(~F.col("holdout")).select("batch_id", "row_id", "features", "label")
     centres = km.Centres.start(start or km.first_rows_init(train))
-    for b, n in batch_training_counts(rows):
-        if n > 0:
-            centres = km.update(centres, train.filter(F.col("batch_id") == b), dim)
-        yield b, centres
+    for run in sgd.plan_chunks(batch_training_counts(rows), chunk_rows):
+        trained = [(b, n) for b, n in run if n > 0]
+        after: dict[int, km.Centres] = {}
+        if len(trained) == 1 and trained[0][1] > chunk_rows:
+            after[trained[0][0]] = km.update(centres, train.filter(F.col("batch_id") == trained[0][0]), dim)
+        elif trained:
+            lo, hi = trained[0][0], trained[-1][0]
+            part = train.filter((F.col("batch_id") >= lo) & (F.col("batch_id") <= hi))
+            after = dict(km.fold_chunk(part, centres, dim))
+        for b, _ in run:
+            centres = after.get(b, centres)
+            yield b, centres
 
 
 def run_kmeans(

@@ -152,3 +152,13 @@ def test_no_holdout_prediction_gives_null_metrics(spark):
     agg = df.agg(*confusion_counts(F.col("label"), F.col("prediction")))
     row = agg.select(*metric_columns(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn"))).collect()[0]
     assert all(v is None for v in row)
+
+
+def test_kmeans_chunked_fold_equals_per_batch_jobs(spark, sf001):
+    _, rows = _table(spark, sf001)
+    folded = dict(L.kmeans_history(rows, chunk_rows=20_000))
+    per_batch = dict(L.kmeans_history(rows, chunk_rows=5))
+    assert folded.keys() == per_batch.keys()
+    for b in folded:
+        assert np.allclose(folded[b].centroids, per_batch[b].centroids)
+        assert folded[b].counts == per_batch[b].counts and folded[b].spam_counts == per_batch[b].spam_counts
