@@ -94,7 +94,7 @@ def per_batch_features(
     into one table, and a single distributed plan looks them up per batch and scales per batch."""
     bigrams = materialize(emails, f"{run_dir}/bigrams", batch_cols)
     nonempty = bigrams.groupBy(*batch_cols).agg(
-        *[F.max(F.size(f"{f}_bigrams")).alias(f) for f in TEXT_FIELDS]
+        F.count(F.lit(1)).alias("_rows"), *[F.max(F.size(f"{f}_bigrams")).alias(f) for f in TEXT_FIELDS]
     ).collect()
 
     def batch_filter(key):
@@ -109,13 +109,13 @@ def per_batch_features(
         key = tuple(r[c] for c in batch_cols)
         for f in TEXT_FIELDS:
             if r[f] and r[f] > 0:
-                jobs.append(((key, f), _field_sentences(bigrams.filter(batch_filter(key)), f)))
+                jobs.append(((key, f), _field_sentences(bigrams.filter(batch_filter(key)), f), W.partitions_for(r["_rows"])))
     vocab_dir = f"{run_dir}/vocab"
     schema = ", ".join(f"{c} {bigrams.schema[c].dataType.simpleString()}" for c in batch_cols)
     spark.createDataFrame([], f"{schema}, field string, bigram string, vector array<double>").write.mode(
         "overwrite"
     ).parquet(f"{vocab_dir}/fit=-1")
-    names = {k: i for i, (k, _) in enumerate(jobs)}
+    names = {k: i for i, (k, _, _) in enumerate(jobs)}
 
     def save(job_key, vec):
         key, f = job_key
