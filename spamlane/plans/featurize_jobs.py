@@ -29,9 +29,10 @@ def word2vec_fit(spark: SparkSession, tables_dir: str, seed: int = SEED, min_cou
     emails = X.with_bigrams(E.project(read_table(spark, tables_dir, "messages")))
     run_dir = new_run_dir(spark, "word2vec")
     emails = materialize(emails.select("msg_id", "subject_bigrams", "body_bigrams"), f"{run_dir}/bigrams")
+    partitions = W.partitions_for(emails.count())
     parts = []
     for f in TEXT_FIELDS:
-        vec = W.fit_vectors(_field_sentences(emails, f), seed, min_count=min_count)
+        vec = W.fit_vectors(_field_sentences(emails, f), seed, min_count=min_count, num_partitions=partitions)
         parts.append(vec.select(F.lit(f).alias("field"), "bigram", "vector"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -73,9 +74,10 @@ def featurize_fit_once(spark: SparkSession, tables_dir: str, seed: int = SEED, r
     emails = E.split(X.with_bigrams(_accepted_emails(spark, tables_dir)), seed)
     emails = materialize(emails.select("msg_id", "label_value", "is_train", "subject_bigrams", "body_bigrams"), f"{run_dir}/bigrams")
     train = emails.filter("is_train")
+    partitions = W.partitions_for(train.count())
     parts = []
     for f in TEXT_FIELDS:
-        vec = W.fit_vectors(_field_sentences(train, f), seed)
+        vec = W.fit_vectors(_field_sentences(train, f), seed, num_partitions=partitions)
         parts.append(vec.select(F.lit(f).alias("field"), "bigram", "vector"))
     vocab = materialize(reduce(DataFrame.unionByName, parts), f"{run_dir}/featurizer/vectors")
     dv = materialize(X.document_vectors(emails, vocab, ["msg_id"], carry=["label_value", "is_train"]), f"{run_dir}/vectors")
