@@ -107,19 +107,32 @@ class EnvelopeStreamTrainer:
 
     Each decodable envelope with at least one record is a batch, numbered from 1 in file-name
     order. Emails with labels other than spam or ham are rejected. Features are 5-value bigram
-    embeddings of subject and body fitted on the batch (Word2Vec) and min-max scaled within it,
-    subject first. About 80% of each batch trains the model (decided by a hash of file name and row
+    embeddings of subject and body, fitted on the batch (Word2Vec) or looked up in pretrained
+    ``vectors`` (bigram, vector), min-max scaled within the batch, subject first. About 80% of each batch trains the model (decided by a hash of file name and row
     key), which then scores the rest."""
 
-    def __init__(self, spark: SparkSession, model, run_dir: str, seed: int = 42, train_share: float = 0.8):
+    def __init__(
+        self, spark: SparkSession, model, run_dir: str, seed: int = 42, train_share: float = 0.8,
+        vectors: DataFrame | None = None,
+    ):
         self.spark, self.model, self.run_dir = spark, model, run_dir.rstrip("/")
-        self.seed, self.train_share = seed, train_share
+        self.seed, self.train_share, self.vectors = seed, train_share, vectors
         self.store = SnapshotStore(spark, f"{self.run_dir}/state")
-        self.store.check_params({**model.params(), "seed": seed, "train_share": train_share})
+        featurizer = "word2vec" if vectors is None else "pretrained"
+        self.store.check_params({**model.params(), "seed": seed, "train_share": train_share, "featurizer": featurizer})
 
-    def process(self, lines: DataFrame, epoch_id: int) -> None:
+    def _features(self, accepted: DataFrame, epoch_id: int) -> DataFrame:
         from spamlane.plans.featurize_jobs import per_batch_features
 
+        cols = ["msg_id", "file_name", "row_key", "label_value", "subject_bigrams", "body_bigrams"]
+        if self.vectors is None:
+            return per_batch_features(self.spark, accepted.select(*cols), ["file_name"], f"{self.run_dir}/features/epoch={epoch_id}", self.seed)
+        vcols = ["subject_vector", "body_vector"]
+        dv = X.document_vectors(accepted.select(*cols), self.vectors, ["msg_id"], carry=["file_name", "row_key", "label_value"])
+        scaled = X.apply_minmax(dv, X.fit_minmax(dv, vcols, group_cols=["file_name"]), vcols, group_cols=["file_name"])
+        return scaled.select("msg_id", "file_name", "row_key", "label_value", X.assemble(scaled).alias("features"))
+
+    def process(self, lines: DataFrame, epoch_id: int) -> None:
         decoded = _decoded(lines)
         decoded.quarantine.write.mode("overwrite").parquet(f"{self.run_dir}/quarantine/epoch={epoch_id}")
         sizes = decoded.sizes.filter(F.col("n_rows") > 0).orderBy("file_name").collect()
@@ -134,11 +147,7 @@ class EnvelopeStreamTrainer:
         emails = emails.withColumn("label_value", label_value(F.col("label")))
         accepted = X.with_bigrams(emails.filter(F.col("label_value").isNotNull()))
         accepted = accepted.withColumn("msg_id", F.xxhash64("file_name", "row_key"))
-        feats = per_batch_features(
-            self.spark,
-            accepted.select("msg_id", "file_name", "row_key", "label_value", "subject_bigrams", "body_bigrams"),
-            ["file_name"], f"{self.run_dir}/features/epoch={epoch_id}", self.seed,
-        )
+        feats = self._features(accepted, epoch_id)
         feats = feats.withColumn("holdout", ~is_train(self.seed, F.concat_ws(":", "file_name", "row_key"), self.train_share))
         feats = feats.select(
             "file_name", F.col("row_key").cast("long").alias("row_id"), "features",
