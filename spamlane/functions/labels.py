@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HAM, SPAM = 0, 1
-CLASS_NAMES = {HAM: "ham", SPAM: "spam"}
 
 
 def clean_label(raw: Column) -> Column:

@@ -11,14 +11,6 @@ def element(arr: Column, j: int) -> Column:
     return F.get(arr, j)
 
 
-def dot(arr: Column, weights: list[Column] | list[float], dim: int) -> Column:
-    terms = [element(arr, j) * (w if isinstance(w, Column) else F.lit(float(w))) for j, w in zip(range(dim), weights)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
 def squared_distance(arr: Column, centre: list[float] | list[Column], dim: int) -> Column:
     total = None
     for j in range(dim):
@@ -26,7 +18,3 @@ def squared_distance(arr: Column, centre: list[float] | list[Column], dim: int)
         d = element(arr, j) - c
         total = d * d if total is None else total + d * d
     return total
-
-
-def array_of(cols: list[Column]) -> Column:
-    return F.array(*cols)

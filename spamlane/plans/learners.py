@@ -18,7 +18,6 @@ from spamlane.operators import kmeans as km
 from spamlane.operators import naive_bayes as nb
 from spamlane.operators import sgd
 from spamlane.operators.evaluation import batch_metrics
-from spamlane.session import new_run_dir
 
 MODELS = ("bNB", "mNB", "SGD", "KMC")
 DEFAULT_ALPHA = {"bNB": 1.0, "mNB": 1.0, "SGD": sgd.DEFAULT_ALPHA}
@@ -176,7 +175,3 @@ def rebatch_by_row(rows: DataFrame, batch_size: int) -> DataFrame:
 
     numbered = number_rows(rows, ["row_id"], pos_col="_pos")
     return numbered.withColumn("batch_id", F.floor(F.col("_pos") / F.lit(batch_size)).cast("long")).drop("_pos")
-
-
-def feature_rows_run(spark: SparkSession, name: str) -> str:
-    return new_run_dir(spark, name)
