@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamlane.functions.text import STOP_WORDS
+from spamlane.functions.text import STOP_WORDS, projected_text
 from spamlane.operators import emails as E
 from spamlane.operators import features as X
 from spamlane.plans.learners import materialize
@@ -161,3 +161,56 @@ JOIN s a ON a.msg_id = m.msg_id AND a.field = 'subject'
 JOIN s b ON b.msg_id = m.msg_id AND b.field = 'body'
 WHERE lower(trim(m.label, ' ')) IN ('ham', 'spam')
 """
+
+
+def bigram_vocabulary_drift(spark: SparkSession, tables_dir: str, batch_size: int = 100) -> DataFrame:
+    """Per field and fixed batch (train.csv first), the bigram occurrences and how many of them
+    belong to bigrams seen in no earlier batch: how fast a vocabulary fitted on early batches goes
+    stale. Counts are aggregated per (bigram, batch) and then per bigram, so a bigram present in
+    every email collapses map-side and no per-occurrence join is needed."""
+    from spamlane.operators.batching import file_rank
+    from spamlane.operators.batching import fixed_batches as cut_batches
+
+    msgs = read_table(spark, tables_dir, "messages").select("msg_id", "source_file", "subject", "body")
+    batched = cut_batches(msgs, batch_size)
+    seq = (file_rank() * F.lit(1 << 40) + F.col("batch_no")).alias("seq")
+    emails = batched.select(
+        "msg_id", "source_file", "batch_no", seq,
+        projected_text("subject").alias("subject"), projected_text("body").alias("body"),
+    )
+    rows = X.bigram_lists(emails, ("msg_id", "source_file", "batch_no", "seq"))
+    per = rows.select("field", "source_file", "batch_no", "seq", F.explode("bigrams").alias("bigram")).groupBy(
+        "field", "bigram", "seq", "source_file", "batch_no"
+    ).agg(F.count(F.lit(1)).alias("occ"))
+    first = per.groupBy("field", "bigram").agg(F.min_by(F.struct("source_file", "batch_no", "occ"), "seq").alias("f"))
+    new = first.groupBy("field", F.col("f.source_file").alias("source_file"), F.col("f.batch_no").alias("batch_no")).agg(
+        F.sum("f.occ").alias("n_new")
+    )
+    totals = per.groupBy("field", "source_file", "batch_no").agg(F.sum("occ").alias("n_bigrams"))
+    out = totals.join(new, ["field", "source_file", "batch_no"], "left")
+    return out.select(
+        "field", "source_file", "batch_no", F.col("n_bigrams").cast("long"),
+        F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"),
+        (F.coalesce("n_new", F.lit(0)) / F.col("n_bigrams")).alias("share_new"),
+    )
+
+
+BIGRAM_VOCABULARY_DRIFT_SQL = f"""
+WITH p AS ({_field_rows_sql(_bigrams_sql)}),
+b AS (
+  SELECT msg_id, source_file, (ROW_NUMBER() OVER (PARTITION BY source_file ORDER BY msg_id) - 1) // 100 AS batch_no
+  FROM messages
+),
+e AS (
+  SELECT p.field, b.source_file, CAST(b.batch_no AS BIGINT) AS batch_no,
+         CASE b.source_file WHEN 'train.csv' THEN 0 WHEN 'test.csv' THEN 1 ELSE 2 END * 1099511627776 + b.batch_no AS seq,
+         unnest(p.v) AS bigram
+  FROM p JOIN b USING (msg_id)
+),
+f AS (SELECT field, bigram, min(seq) AS first_seq FROM e GROUP BY ALL)
+SELECT e.field, e.source_file, e.batch_no, COUNT(*) AS n_bigrams,
+       COUNT(*) FILTER (WHERE e.seq = f.first_seq) AS n_new,
+       COUNT(*) FILTER (WHERE e.seq = f.first_seq) / COUNT(*) AS share_new
+FROM e JOIN f USING (field, bigram)
+GROUP BY ALL
+"""

@@ -13,7 +13,10 @@ CASES = [
     )
 ] + [
     (text_jobs, n)
-    for n in ("tokenize", "stop_words", "bigrams", "bigram_vocabulary", "document_vectors", "minmax_scale", "assemble_features")
+    for n in (
+        "tokenize", "stop_words", "bigrams", "bigram_vocabulary", "document_vectors", "minmax_scale", "assemble_features",
+        "bigram_vocabulary_drift",
+    )
 ] + [
     (report_jobs, n)
     for n in (
