@@ -87,7 +87,8 @@ class FeatureStreamTrainer:
         return self.store.read_all()
 
     def metrics(self) -> DataFrame | None:
-        return _try_read(self.spark, f"{self.run_dir}/metrics")
+        out = _try_read(self.spark, f"{self.run_dir}/metrics")
+        return None if out is None else out.withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 def _decoded(lines: DataFrame) -> V.Decoded:
@@ -175,7 +176,8 @@ class EnvelopeStreamTrainer:
         run_available(envelope_files(self.spark, source_dir, max_files_per_trigger), self.process, f"{self.run_dir}/checkpoint")
 
     def metrics(self) -> DataFrame | None:
-        return _try_read(self.spark, f"{self.run_dir}/metrics")
+        out = _try_read(self.spark, f"{self.run_dir}/metrics")
+        return None if out is None else out.withColumn("batch_no", F.col("batch_no").cast("long"))
 
 
 def ingest_envelopes(spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
