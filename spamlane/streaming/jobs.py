@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 
 from spamlane.functions.hashing import is_train
 from spamlane.functions.labels import label_class, label_value
-from spamlane.functions.metrics import confusion_counts, metric_columns
 from spamlane.functions.text import projected_text, untrimmed_length
 from spamlane.operators import features as X
 from spamlane.operators.evaluation import batch_metrics
 from spamlane.sources import envelopes as V
 from spamlane.sources.snapshots import SnapshotStore
-from spamlane.streaming import models as M
 from spamlane.streaming.sources import envelope_files, feature_batches, run_available
 
 METRICS = ["r2", "accuracy", "precision", "recall", "f1"]
@@ -35,13 +33,6 @@ def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _metrics_row(predicted: DataFrame) -> dict:
-    """n_test and the five metrics over holdout rows that have a prediction."""
-    agg = predicted.agg(F.count(F.lit(1)).alias("n_test"), *confusion_counts(F.col("label"), F.col("prediction")))
-    row = agg.select("n_test", *metric_columns(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn"))).collect()[0]
-    return row.asDict()
-
-
 class FeatureStreamTrainer:
     """Trains ``model`` on a stream of feature batches, one ``batch_id`` at a time in ascending order
     however the micro-batches group them. Writes ``state`` snapshots and ``metrics`` rows."""
@@ -149,28 +140,31 @@ class EnvelopeStreamTrainer:
         accepted = X.with_bigrams(emails.filter(F.col("label_value").isNotNull()))
         accepted = accepted.withColumn("msg_id", F.xxhash64("file_name", "row_key"))
         feats = self._features(accepted, epoch_id)
-        feats = feats.withColumn("holdout", ~is_train(self.seed, F.concat_ws(":", "file_name", "row_key"), self.train_share))
-        feats = feats.select(
-            "file_name", F.col("row_key").cast("long").alias("row_id"), "features",
-            F.col("label_value").alias("label"), "holdout",
+        first = (latest or 0) + 1
+        ids = list(range(first, first + len(todo)))
+        # One row per new file of this trigger, so the broadcast is bounded by the trigger size.
+        numbers = self.spark.createDataFrame(list(zip(todo, ids)), "file_name string, batch_id long")
+        rows = feats.join(F.broadcast(numbers), "file_name").select(
+            "batch_id", F.col("row_key").cast("long").alias("row_id"), "features", F.col("label_value").alias("label"),
+            (~is_train(self.seed, F.concat_ws(":", "file_name", F.col("row_key").cast("string")), self.train_share)).alias("holdout"),
         ).persist()
         try:
-            batch_no = latest or 0
-            for name in todo:
-                batch_no += 1
-                rows = feats.filter(F.col("file_name") == name)
-                state = self.model.update(state, rows.filter(~F.col("holdout")))
-                n_rows = rows.count()
-                m = _metrics_row(self.model.predict(state, rows.filter("holdout")))
-                out = self.spark.createDataFrame(
-                    [(batch_no, name, int(n_rows), int(m["n_test"]), *[m[k] for k in METRICS])],
-                    "batch_no long, file_name string, n_rows long, n_test long, " + ", ".join(f"{k} double" for k in METRICS),
-                )
-                out.coalesce(1).write.mode("overwrite").parquet(f"{self.run_dir}/metrics/batch_no={batch_no}")
-                snapshot = self.spark.createDataFrame(self.model.to_rows(state), self.model.schema)
-                self.store.write(batch_no, snapshot, source=name)
+            steps = self.model.advance(state, rows, ids)
+            snap = [(int(b), *r) for b, st in steps for r in self.model.to_rows(st)]
+            table = self.spark.createDataFrame(snap, f"batch_id long, {self.model.schema}")
+            measured = batch_metrics(self.model.predict_table(rows, table), only_with_holdout=False)
+            out = numbers.join(measured, "batch_id", "left").select(
+                F.col("batch_id").alias("batch_no"), "file_name",
+                (F.coalesce("n_train", F.lit(0)) + F.coalesce("n_test", F.lit(0))).cast("long").alias("n_rows"),
+                F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"), *METRICS,
+            )
+            (
+                out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_no").parquet(f"{self.run_dir}/metrics")
+            )
+            self.store.write_many(table, ids, todo)
         finally:
-            feats.unpersist()
+            rows.unpersist()
 
     def run(self, source_dir: str, max_files_per_trigger: int = 1) -> None:
         run_available(envelope_files(self.spark, source_dir, max_files_per_trigger), self.process, f"{self.run_dir}/checkpoint")
