@@ -79,7 +79,9 @@ class FeatureStreamTrainer:
 
     def metrics(self) -> DataFrame | None:
         out = _try_read(self.spark, f"{self.run_dir}/metrics")
-        return None if out is None else out.withColumn("batch_id", F.col("batch_id").cast("long"))
+        if out is None:
+            return None
+        return out.select(F.col("batch_id").cast("long").alias("batch_id"), "n_train", "n_test", *METRICS)
 
 
 def _decoded(lines: DataFrame) -> V.Decoded:
@@ -171,7 +173,9 @@ class EnvelopeStreamTrainer:
 
     def metrics(self) -> DataFrame | None:
         out = _try_read(self.spark, f"{self.run_dir}/metrics")
-        return None if out is None else out.withColumn("batch_no", F.col("batch_no").cast("long"))
+        if out is None:
+            return None
+        return out.select(F.col("batch_no").cast("long").alias("batch_no"), "file_name", "n_rows", "n_test", *METRICS)
 
 
 def ingest_envelopes(spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int = 1) -> DataFrame:

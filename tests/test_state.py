@@ -77,3 +77,20 @@ def test_envelope_stream_counts_each_file_once(spark, sf0001):
 
     want = V.decode(read_table(spark, sf0001, "envelopes").dropDuplicates(["file_name"])).records.count()
     assert first == again == want
+
+
+def test_envelope_trainer_replay_changes_nothing(spark, sf0001):
+    lines = read_table(spark, sf0001, "envelopes").select("file_name", "value")
+    vectors = read_table(spark, sf0001, "bigram_vectors")
+    run = new_run_dir(spark, "t_env_train")
+    trainer = J.EnvelopeStreamTrainer(spark, M.make("bnb"), run, vectors=vectors)
+    trainer.process(lines, 0)
+    first = sorted(tuple(r) for r in trainer.metrics().collect())
+    numbers = sorted(r["batch_no"] for r in trainer.metrics().collect())
+    again = J.EnvelopeStreamTrainer(spark, M.make("bnb"), run, vectors=vectors)
+    again.process(lines, 0)
+    again.process(lines, 1)
+    assert sorted(tuple(r) for r in again.metrics().collect()) == first
+    assert numbers == list(range(1, len(first) + 1))
+    with pytest.raises(ParameterMismatch):
+        J.EnvelopeStreamTrainer(spark, M.make("bnb"), run)
