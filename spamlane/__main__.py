@@ -21,14 +21,14 @@ MODULES = (email_jobs, text_jobs, featurize_jobs, learner_jobs, replay_jobs, cod
 
 
 def jobs() -> dict:
-    """Every public function of the job modules that takes (spark, tables_dir)."""
+    """Every documented public function of the job modules that takes (spark, tables_dir)."""
     found = {}
     for module in MODULES:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            if params[:2] == ["spark", "tables_dir"] and fn.__doc__:
                 found[name] = fn
     return found
 
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     available = jobs()
     if args.list or not args.job:
         for name in sorted(available):
-            print(f"{name}: {(available[name].__doc__ or '').strip().splitlines()[0] if available[name].__doc__ else ''}")
+            print(f"{name}: {available[name].__doc__.strip().splitlines()[0]}")
         return
     if args.job not in available or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables folder; see --list")

@@ -36,6 +36,7 @@ def mnb_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mnb_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout predictions of multinomial naive Bayes with the state reached after each row's batch."""
     run = L.run_naive_bayes(feature_rows(spark, tables_dir), nb.MULTINOMIAL, new_run_dir(spark, "mnb_predict"))
     return run.predicted.filter("holdout").select("row_id", "batch_id", "prediction")
 
@@ -53,11 +54,13 @@ def bnb_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bnb_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout predictions of Bernoulli naive Bayes with the state reached after each row's batch."""
     run = L.run_naive_bayes(feature_rows(spark, tables_dir), nb.BERNOULLI, new_run_dir(spark, "bnb_predict"))
     return run.predicted.filter("holdout").select("row_id", "batch_id", "prediction")
 
 
 def bnb_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well an incrementally trained Bernoulli naive Bayes classifies each batch's holdout."""
     run = L.run_naive_bayes(feature_rows(spark, tables_dir), nb.BERNOULLI, new_run_dir(spark, "bnb_metrics"))
     return run.metrics.select(*METRIC_COLS)
 
@@ -83,11 +86,13 @@ def sgd_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sgd_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout scores w.x + b with the weights after each row's batch; spam when positive."""
     run = L.run_sgd(feature_rows(spark, tables_dir), new_run_dir(spark, "sgd_predict"))
     return run.predicted.filter("holdout").select("row_id", "batch_id", "score", "prediction")
 
 
 def sgd_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the incrementally trained linear hinge-loss classifier classifies each batch's holdout."""
     run = L.run_sgd(feature_rows(spark, tables_dir), new_run_dir(spark, "sgd_metrics"))
     return run.metrics.select(*METRIC_COLS)
 
@@ -119,6 +124,7 @@ def kmeans_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each holdout row's nearer centre after its batch, used directly as the predicted label."""
     run = L.run_kmeans(feature_rows(spark, tables_dir), new_run_dir(spark, "kmeans_assign"))
     return run.predicted.filter("holdout").select("row_id", "batch_id", "cluster", "prediction")
 
@@ -130,6 +136,7 @@ def kmeans_aligned_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout metrics per batch when raw two-centre k-means cluster ids are scored as labels."""
     run = L.run_kmeans(feature_rows(spark, tables_dir), new_run_dir(spark, "kmeans_metrics"))
     return run.metrics.select(*METRIC_COLS)
 
