@@ -70,9 +70,10 @@ class FeatureStreamTrainer:
         finally:
             batch.unpersist()
 
-    def run(self, source_dir: str, max_files_per_trigger: int = 1) -> None:
+    def run(self, source_dir: str, max_files_per_trigger: int = 1, processing_time: str | None = None):
+        """Drains the files present, or with ``processing_time`` keeps running and returns the query."""
         stream = feature_batches(self.spark, source_dir, max_files_per_trigger)
-        run_available(stream, self.process, f"{self.run_dir}/checkpoint")
+        return run_available(stream, self.process, f"{self.run_dir}/checkpoint", processing_time)
 
     def states(self) -> DataFrame | None:
         return self.store.read_all()
@@ -168,8 +169,10 @@ class EnvelopeStreamTrainer:
         finally:
             rows.unpersist()
 
-    def run(self, source_dir: str, max_files_per_trigger: int = 1) -> None:
-        run_available(envelope_files(self.spark, source_dir, max_files_per_trigger), self.process, f"{self.run_dir}/checkpoint")
+    def run(self, source_dir: str, max_files_per_trigger: int = 1, processing_time: str | None = None):
+        """Drains the files present, or with ``processing_time`` keeps running and returns the query."""
+        stream = envelope_files(self.spark, source_dir, max_files_per_trigger)
+        return run_available(stream, self.process, f"{self.run_dir}/checkpoint", processing_time)
 
     def metrics(self) -> DataFrame | None:
         out = _try_read(self.spark, f"{self.run_dir}/metrics")

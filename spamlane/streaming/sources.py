@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -37,7 +38,7 @@ def feature_batches(spark: SparkSession, folder: str, max_files_per_trigger: int
     )
 
 
-def run_available(stream: DataFrame, process, checkpoint: str, processing_time: str | None = None) -> None:
+def run_available(stream: DataFrame, process, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
     """Runs ``process(batch_df, batch_id)`` on every micro-batch. Without ``processing_time`` it
     drains what is available and stops; with it, the query keeps running on that interval."""
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

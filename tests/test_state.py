@@ -94,3 +94,19 @@ def test_envelope_trainer_replay_changes_nothing(spark, sf0001):
     assert numbers == list(range(1, len(first) + 1))
     with pytest.raises(ParameterMismatch):
         J.EnvelopeStreamTrainer(spark, M.make("bnb"), run)
+
+
+def test_feature_stream_keeps_running_on_an_interval(spark, sf0001):
+    data = rows(spark, sf0001)
+    run = new_run_dir(spark, "t_interval")
+    ids = [r[0] for r in data.select("batch_id").distinct().orderBy("batch_id").collect()]
+    data.filter(F.col("batch_id") == ids[0]).coalesce(1).write.parquet(f"{run}/in/b-0")
+    trainer = J.FeatureStreamTrainer(spark, M.make("mnb"), f"{run}/job")
+    query = trainer.run(f"{run}/in/*", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        data.filter(F.col("batch_id") != ids[0]).coalesce(1).write.parquet(f"{run}/in/b-1")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted({r["batch_id"] for r in trainer.states().collect()}) == ids
