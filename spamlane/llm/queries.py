@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamlane.llm import bpe, packing, secrets, sharding, token_matrices
+from spamlane.llm import bpe, packing, quality_model, secrets, sharding, similarity_join, token_matrices, warc
 from spamlane.llm import exact_dedup as dedup
 from spamlane.llm import quality_rules as rules
 from spamlane.session import new_run_dir, read_table
@@ -80,3 +80,37 @@ def document_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document in packed token-id rows of 2048, with segment lengths and position resets."""
     out = token_matrices.token_matrices(read_table(spark, tables_dir, "documents"), tokenizer())
     return out.withColumnRenamed("ids", "doc_ids")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and describe every capture that is read back from them."""
+    path = f"{new_run_dir(spark, 'page_archives')}/warc"
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path)
+    captures = warc.read_captures(spark, path)
+    response, metadata = F.col("response"), F.col("metadata")
+    read_back = F.when(response["type"] == "response", F.sha1(response["payload"]))
+    return captures.select(
+        warc.field(metadata, "key").cast("long").alias("page_id"), response["payload_bytes"].alias("payload_bytes"),
+        F.coalesce(read_back, F.regexp_replace(response["payload_digest"], "^sha1:", "")).alias("payload_digest"),
+        response["type"].alias("record_type"), warc.field(metadata, "revisit-of").cast("long").alias("refers_to"),
+    )
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """A fixed third of the documents, whose labels no model sees."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from labelled ones outside the held-out third."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").filter(~is_held_out(F.col("doc_id")))
+    net = quality_model.train(*quality_model.sample(docs, labels))
+    scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), quality_model.score(F.col("text"), net).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, directly or over others between them."""
+    found = similarity_join.near_copies(read_table(spark, tables_dir, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
