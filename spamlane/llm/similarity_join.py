@@ -29,6 +29,8 @@ WORDS, OVER, UNDER = 5, 4, 5
 COUNTERS, SLICES = 2**20, 16
 #: Rows of (id) or (id, id) that are broadcast at most; larger tables are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Documents that are compared with each other at a time where many share a token.
+BLOCK = 128
 #: Characters of text that a task turns into sets at a time.
 CHARACTERS = 4_000_000
 
@@ -137,7 +139,7 @@ def frequency_classes(described: DataFrame) -> np.ndarray:
 
 def prefixes(docs: DataFrame, classes: np.ndarray) -> DataFrame:
     """Per document (id, text) with words: (id, n, ``tokens``: its first tokens when rare ones come first,
-    ``others``: its first tokens by ascending and by descending hash, 16 bits of each)."""
+    ``short``: 16 bits of every token, by ascending hash)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, sets in _batches(batches):
@@ -147,30 +149,37 @@ def prefixes(docs: DataFrame, classes: np.ndarray) -> DataFrame:
                     p = prefix_size(n)
                     order = (classes[counter(s)].astype(np.uint64) << np.uint64(56)) | (s >> np.uint64(8))
                     first = s[np.argpartition(order, p - 1)[:p]] if p < n else s
-                    rows.append((key, n, first.view(np.int64), np.concatenate([s[:p], s[-p:]]).astype("<u2").tobytes()))
+                    rows.append((key, n, first.view(np.int64), s.astype("<u2").tobytes()))
             if rows:
-                ids, sizes, tokens, others = zip(*rows)
+                ids, sizes, tokens, short = zip(*rows)
                 ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens)))
-                columns = [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), lists, pa.array(others, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "tokens", "others"])
+                columns = [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), lists, pa.array(short, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "tokens", "short"])
 
-    return docs.mapInArrow(run, "id long, n long, tokens array<long>, others binary")
+    return docs.mapInArrow(run, "id long, n long, tokens array<long>, short binary")
+
+
+def least_common(n: int, m: int) -> int:
+    """How many tokens sets of ``n`` and ``m`` must share to be similar."""
+    return -(-OVER * (n + m) // (OVER + UNDER))
 
 
 @F.arrow_udf(BooleanType())
-def shares_prefixes(n: pa.Array, others: pa.Array, m: pa.Array, others2: pa.Array) -> pa.Array:
-    """Whether two sets share enough first tokens under both further orders to be similar."""
+def shares_prefixes(n: pa.Array, short: pa.Array, m: pa.Array, short2: pa.Array) -> pa.Array:
+    """Whether two sets can be similar: they share enough first tokens by ascending and by descending hash,
+    and enough tokens in all. Equal 16 bits of different tokens only ever let more pairs pass."""
     marked, out = np.zeros(2**16, bool), []
-    for a, x, b, y in zip(n.to_pylist(), others, m.to_pylist(), others2):
+    for a, x, b, y in zip(n.to_pylist(), short, m.to_pylist(), short2):
         ok = UNDER * min(a, b) >= OVER * max(a, b)
         if ok:
-            p, q = prefix_size(a), prefix_size(b)
-            least = -(-OVER * (a + b) // (OVER + UNDER)) - max(a - p, b - q)
+            p, q, least = prefix_size(a), prefix_size(b), least_common(a, b)
             first, second = np.frombuffer(x.as_py(), "<u2"), np.frombuffer(y.as_py(), "<u2")
-            for s, t in ((first[:p], second[:q]), (first[p:], second[q:])):
+            in_prefix = least - max(a - p, b - q)
+            orders = (first[:p], second[:q], in_prefix), (first[-p:], second[-q:], in_prefix), (first, second, least)
+            for s, t, enough in orders:
                 marked[t] = True
-                ok = ok and int(marked[s].sum()) >= least
+                ok = ok and int(marked[s].sum()) >= enough
                 marked[t] = False
         out.append(ok)
     return pa.array(out, pa.bool_())
@@ -194,9 +203,9 @@ def small(table: DataFrame) -> DataFrame:
 
 def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b) whose documents are similar."""
-    side = lambda x, y: sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("others").alias(f"others_{x}"))
+    side = lambda x, y: sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("short").alias(f"short_{x}"))
     checked = pairs.join(side("a", "n"), "a").join(side("b", "m"), "b")
-    checked = checked.filter(shares_prefixes("n_a", "others_a", "n_b", "others_b")).select("a", "b")
+    checked = checked.filter(shares_prefixes("n_a", "short_a", "n_b", "short_b")).select("a", "b")
     checked = stored(checked, "candidates")
     first = docs.join(small(checked), F.col("id") == F.col("a")).select("a", "b", F.col("text").alias("text_a"))
     wanted = small(checked.select(F.col("b").alias("id")).distinct())
@@ -250,28 +259,97 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     sets = stored(prefixes(distinct, classes), "prefixes")
     tokens = sets.select("id", "n", F.explode("tokens").alias("token"))
-    shared = stored(tokens.groupBy("token").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("held")).filter("held > 1")
-                    .select("token", "pivot"), "shared_tokens")
+    shared = stored(tokens.groupBy("token").count().filter("count > 1").select("token"), "shared_tokens")
     members = stored(tokens.join(shared, "token"), "token_members")
 
-    pairs = members.filter("id <> pivot").groupBy("id", "pivot").count()
-    pairs = pairs.groupBy("id").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).select(F.col("id").alias("a"), "b")
     labels = stored(members.select("id", F.col("id").alias("component")).distinct(), "labels")
-    labels = _relabel(labels, links(pairs, sets, distinct))
-    labels = _relabel(labels, links(_apart(members, labels), sets, distinct))
+    mixed, compared, useful = _mixed(members, labels), None, True
+    while useful and _many(mixed):
+        central = stored(_with_central(mixed, compared), "central_pairs")
+        compared = central if compared is None else compared.unionByName(central)
+        linked = links(central, sets, distinct)
+        useful = 10 * linked.count() >= central.count()
+        labels = _relabel(labels, linked)
+        mixed = _mixed(mixed.drop("component", "held"), labels)
+    labels = _relabel(labels, links(_apart(mixed, sets), sets, distinct))
 
     out = described.join(small_equal, "digest", "left").withColumn("set_id", F.coalesce("first", "id"))
     out = out.join(labels.select(F.col("id").alias("set_id"), "component"), "set_id", "left")
     return out.select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "set_id").alias("component_id"))
 
 
-def _apart(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents that share a rare token but no component, and whose sizes allow a link."""
-    placed = stored(members.select("token", "id", "n").join(labels, "id"), "placed")
-    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    placed = stored(placed.join(mixed.select("token"), "token"), "mixed")
-    other = placed.select("token", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("in_b"))
-    pairs = placed.join(other, "token").filter(
-        (F.col("component") < F.col("in_b")) & (UNDER * F.least("n", "m") >= OVER * F.greatest("n", "m"))
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each component: the one with the smallest id. Rows with a NULL id stay."""
+    found = near_copies(docs, id_col, text_col)
+    dropped = stored(found.filter("id <> component_id").select(F.col("id").alias("dropped_id")).distinct(), "near_copies")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
+    return rows.join(small(dropped), F.col("id") == F.col("dropped_id"), "left_anti").select("row.*")
+
+
+def _mixed(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows (token, id, n) whose token lies in several components, with their component and how many
+    rows have the token."""
+    placed = stored(members.join(labels, "id"), "placed")
+    spread = placed.groupBy("token").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("held")
     )
-    return pairs.select(F.col("id").alias("a"), "b").distinct()
+    return stored(placed.join(stored(spread.filter("low < high").select("token", "held"), "spread"), "token"), "mixed")
+
+
+def _many(mixed: DataFrame) -> bool:
+    """Whether comparing all rows of each token would take more than a few comparisons per row."""
+    rows, pairs = mixed.agg(F.count(F.lit(1)), F.sum("held")).first()
+    return rows > 0 and pairs > 8 * rows
+
+
+def _with_central(mixed: DataFrame, compared: DataFrame | None) -> DataFrame:
+    """For each document (a), of those in other components the one (b) that shares most tokens with others.
+
+    The most connected document of each token stands for all of them; of several, the one met for most
+    tokens is taken. Documents that were taken before are left out.
+    """
+    weight = mixed.groupBy("id").agg(F.sum("held").alias("weight"))
+    if compared is not None:
+        weight = weight.join(compared.select(F.col("b").alias("id")).distinct(), "id", "left_anti")
+    best = mixed.join(stored(weight, "weights"), "id").groupBy("token").agg(
+        F.max(F.struct("weight", "id", "component")).alias("best")
+    )
+    pairs = mixed.join(stored(best, "central"), "token").filter(F.col("component") != F.col("best.component"))
+    counted = pairs.groupBy("id", F.col("best.id").alias("b")).count()
+    return counted.groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+
+
+def _apart(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents that share a rare token but no component, and whose sizes allow a link.
+
+    Tokens that many documents share are worked off in blocks, which hand on only pairs that can be similar.
+    """
+    few = mixed.filter(F.col("held") <= BLOCK)
+    other = few.select("token", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("in_b"))
+    pairs = few.join(other, "token").filter(
+        (F.col("component") < F.col("in_b")) & (UNDER * F.least("n", "m") >= OVER * F.greatest("n", "m"))
+    ).select(F.col("id").alias("a"), "b")
+
+    blocks = F.ceil(F.col("held") / BLOCK).cast("int")
+    many = mixed.filter(F.col("held") > BLOCK).withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    many = many.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "token", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "n", "component"
+    ).join(sets.select("id", "short"), "id")
+    return pairs.unionByName(many.groupBy("token", "i", "j").applyInArrow(_block_pairs, "a long, b long")).distinct()
+
+
+def _block_pairs(block: pa.Table) -> pa.Table:
+    """Pairs of a block, or between two blocks, that lie in different components and can be similar."""
+    ids, n, component, own = (block.column(c).to_numpy() for c in ("id", "n", "component", "own"))
+    short = [np.frombuffer(x.as_py(), "<u2") for x in block.column("short")]
+    tokens, starts = np.concatenate(short), np.cumsum(n) - n
+    marked, a, b = np.zeros(2**16, bool), [], []
+    for k, s in enumerate(short):
+        marked[s] = True
+        common = np.add.reduceat(marked[tokens].astype(np.int64), starts)
+        marked[s] = False
+        near = ((OVER + UNDER) * common >= OVER * (n + n[k])) & (component > component[k])
+        near &= (own != own[k]) | (own.min() == own.max())
+        a += [ids[k]] * int(near.sum())
+        b += ids[near].tolist()
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
