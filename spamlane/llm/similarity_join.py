@@ -29,8 +29,8 @@ WORDS, OVER, UNDER = 5, 4, 5
 COUNTERS, SLICES = 2**20, 16
 #: Rows of (id) or (id, id) that are broadcast at most; larger tables are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
-#: Documents that are compared with each other at a time where many share a token.
-BLOCK = 128
+#: A token that more documents share is worked off in blocks of so many documents.
+FEW, BLOCK = 64, 512
 #: Characters of text that a task turns into sets at a time.
 CHARACTERS = 4_000_000
 
@@ -259,18 +259,19 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     sets = stored(prefixes(distinct, classes), "prefixes")
     tokens = sets.select("id", "n", F.explode("tokens").alias("token"))
-    shared = stored(tokens.groupBy("token").count().filter("count > 1").select("token"), "shared_tokens")
-    members = stored(tokens.join(shared, "token"), "token_members")
+    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
+    mixed = tokens.join(stored(shared, "shared_tokens"), "token").withColumn("component", F.col("id"))
+    mixed = stored(mixed, "token_members")
 
-    labels = stored(members.select("id", F.col("id").alias("component")).distinct(), "labels")
-    mixed, compared, useful = _mixed(members, labels), None, True
-    while useful and _many(mixed):
+    labels = mixed.select("id", "component").distinct()
+    compared, useful = None, True
+    while useful:
         central = stored(_with_central(mixed, compared), "central_pairs")
         compared = central if compared is None else compared.unionByName(central)
         linked = links(central, sets, distinct)
-        useful = 10 * linked.count() >= central.count()
         labels = _relabel(labels, linked)
         mixed = _mixed(mixed.drop("component", "held"), labels)
+        useful = _many(mixed) and 10 * linked.count() >= central.count()
     labels = _relabel(labels, links(_apart(mixed, sets), sets, distinct))
 
     out = described.join(small_equal, "digest", "left").withColumn("set_id", F.coalesce("first", "id"))
@@ -289,7 +290,7 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def _mixed(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows (token, id, n) whose token lies in several components, with their component and how many
     rows have the token."""
-    placed = stored(members.join(labels, "id"), "placed")
+    placed = members.join(small(labels), "id")
     spread = placed.groupBy("token").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("held")
     )
@@ -311,7 +312,7 @@ def _with_central(mixed: DataFrame, compared: DataFrame | None) -> DataFrame:
     weight = mixed.groupBy("id").agg(F.sum("held").alias("weight"))
     if compared is not None:
         weight = weight.join(compared.select(F.col("b").alias("id")).distinct(), "id", "left_anti")
-    best = mixed.join(stored(weight, "weights"), "id").groupBy("token").agg(
+    best = mixed.join(small(stored(weight, "weights")), "id").groupBy("token").agg(
         F.max(F.struct("weight", "id", "component")).alias("best")
     )
     pairs = mixed.join(stored(best, "central"), "token").filter(F.col("component") != F.col("best.component"))
@@ -324,14 +325,14 @@ def _apart(mixed: DataFrame, sets: DataFrame) -> DataFrame:
 
     Tokens that many documents share are worked off in blocks, which hand on only pairs that can be similar.
     """
-    few = mixed.filter(F.col("held") <= BLOCK)
+    few = mixed.filter(F.col("held") <= FEW)
     other = few.select("token", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("in_b"))
     pairs = few.join(other, "token").filter(
         (F.col("component") < F.col("in_b")) & (UNDER * F.least("n", "m") >= OVER * F.greatest("n", "m"))
     ).select(F.col("id").alias("a"), "b")
 
     blocks = F.ceil(F.col("held") / BLOCK).cast("int")
-    many = mixed.filter(F.col("held") > BLOCK).withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    many = mixed.filter(F.col("held") > FEW).withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
     many = many.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         "token", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "n", "component"
     ).join(sets.select("id", "short"), "id")
