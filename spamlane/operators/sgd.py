@@ -7,9 +7,10 @@ w <- max(0, 1 - eta*alpha)*w + u*x; b <- b + u; t <- t + 1. t carries across bat
 The rule is sequential, so training runs as a chain of Spark jobs with the weights passed between
 them. Consecutive batches are packed into chunks of at most ``shard_rows`` training rows, and each
 chunk is folded in one task by Spark's ``aggregate`` over its sorted rows, emitting the state at every
-batch end: exact, with no per-row Python. A batch larger than ``shard_rows`` is split into shards that
-start from the same weights and fold in parallel, then averaged by shard size (iterative parameter
-mixing); t advances by the largest shard.
+batch end: exact, with no per-row Python. A batch larger than ``shard_rows`` is folded in consecutive
+ranges of its rows, with the weights handed on, so its size never changes the result. Only where
+``shards_per_batch`` asks for it, shards start from the same weights, fold in parallel and are averaged
+by their size (iterative parameter mixing); t then advances by the largest shard.
 """
 
 from __future__ import annotations
@@ -110,6 +111,15 @@ def plan_chunks(counts: Iterable[tuple[int, int]], shard_rows: int) -> Iterator[
         yield run
 
 
+def _ranges(rows: DataFrame, n: int, fold) -> Iterator:
+    """``fold`` of about ``n`` consecutive row_id ranges of ``rows``, one after the other."""
+    cuts = rows.approxQuantile("row_id", [k / n for k in range(1, n)], 0.1 / n) if n > 1 else []
+    edges = [None, *sorted({int(c) for c in cuts}), None]
+    for low, high in zip(edges, edges[1:]):
+        piece = rows if low is None else rows.filter(F.col("row_id") > low)
+        yield fold(piece if high is None else piece.filter(F.col("row_id") <= high))
+
+
 def train_batches(
     train: DataFrame,
     counts: Iterable[tuple[int, int]],
@@ -136,10 +146,11 @@ def train_batches(
         part = train.filter((F.col("batch_id") >= lo) & (F.col("batch_id") <= hi))
         shards = shards_per_batch or (1 if n <= shard_rows else math.ceil(n / shard_rows))
         after: dict[int, tuple[LinearState, int]] = {}
-        if shards == 1:
-            (row,) = _fold_rows(part, state, alpha, dim)
-            for s in row["states"]:
-                after[s["batch_id"]] = (LinearState(list(s["w"]), s["b"], s["t"]), 1)
+        if not shards_per_batch:
+            for (row,) in _ranges(part, shards, lambda piece: _fold_rows(piece, state, alpha, dim)):
+                for s in row["states"]:
+                    state = LinearState(list(s["w"]), s["b"], s["t"])
+                    after[s["batch_id"]] = (state, 1)
         else:
             shard = F.pmod(F.xxhash64(F.lit(seed), F.col("row_id")), F.lit(shards))
             results = _fold_rows(part, state, alpha, dim, group=shard)

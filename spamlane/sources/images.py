@@ -11,11 +11,12 @@ SPLIT_ORDER = ("data_batch_1", "data_batch_2", "data_batch_3", "data_batch_4", "
 
 
 def split_numbers(df: DataFrame, file_col: str = "source_file", order: tuple[str, ...] = SPLIT_ORDER) -> Column:
-    """0-based position of each row's file: listed files in the listed order, then any others by name.
+    """0-based position of each row's file: listed files at their listed place, present or not,
+    then any others by name.
 
     Only the distinct file names (one per split file) reach the driver."""
     names = sorted(r[0] for r in df.select(file_col).distinct().collect())
-    ranked = [n for n in order if n in names] + [n for n in names if n not in order]
+    ranked = [*order] + [n for n in names if n not in order]
     expr = F.lit(None).cast("int")
     for i, name in reversed(list(enumerate(ranked))):
         expr = F.when(F.col(file_col) == name, F.lit(i)).otherwise(expr)

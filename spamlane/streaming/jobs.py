@@ -35,29 +35,50 @@ def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
 
 class FeatureStreamTrainer:
     """Trains ``model`` on a stream of feature batches, one ``batch_id`` at a time in ascending order
-    however the micro-batches group them. Writes ``state`` snapshots and ``metrics`` rows."""
+    however files and micro-batches group their rows. Writes ``state`` snapshots and ``metrics`` rows.
+
+    Arrived rows are kept with the run. When rows come late, for a batch that was trained on before or
+    for an earlier one, training starts again from that batch, and its later states and metrics are
+    replaced. A row delivered again (same ``row_id``) counts once."""
 
     def __init__(self, spark: SparkSession, model, run_dir: str):
         self.spark, self.model, self.run_dir = spark, model, run_dir.rstrip("/")
         self.store = SnapshotStore(spark, f"{self.run_dir}/state")
         self.store.check_params(model.params())
 
-    def _state(self):
-        latest = self.store.latest()
-        if latest is None:
-            return None, self.model.start()
-        return latest, self.model.from_rows(self.store.read(latest).collect())
+    def _keep(self, batch: DataFrame, epoch_id: int) -> tuple[int | None, bool]:
+        """Adds the rows to those of the run. Returns the first batch that has new rows, if any, and
+        whether earlier triggers brought rows of that batch or later ones."""
+        arrived = _try_read(self.spark, f"{self.run_dir}/rows")
+        new = batch
+        if arrived is not None:
+            new = batch.join(arrived.filter(F.col("epoch") != epoch_id).select("row_id"), "row_id", "left_anti")
+        first = new.agg(F.min("batch_id")).first()[0]
+        late = first is not None and arrived is not None and not arrived.filter(F.col("batch_id") >= first).isEmpty()
+        batch.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("epoch").parquet(f"{self.run_dir}/rows")
+        return first, late
+
+    def _arrived(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.run_dir}/rows").drop("epoch").dropDuplicates(["row_id"])
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        """Advances the model through every batch_id of ``batch`` above the newest snapshot, in
-        order; scores, logs and snapshots them with one job each, whatever their number."""
+        """Advances the model through every batch_id from the first one with new rows, in order;
+        scores, logs and snapshots them with one job each, whatever their number."""
         batch = batch.persist()
         try:
-            latest, state = self._state()
-            fresh = batch if latest is None else batch.filter(F.col("batch_id") > latest)
-            ids = [r["batch_id"] for r in fresh.select("batch_id").distinct().orderBy("batch_id").collect()]
-            if not ids:
+            first, late = self._keep(batch, epoch_id)
+            if first is None:
                 return
+            before = self.store.latest(before=first)
+            state = self.model.start() if before is None else self.model.from_rows(self.store.rows(before))
+            fresh = batch.filter(F.col("batch_id") >= first).dropDuplicates(["row_id"])
+            if before is not None and not self.model.ready(state):
+                state, fresh = self.model.start(), self._arrived()
+            elif late:
+                fresh = self._arrived().filter(F.col("batch_id") >= first)
+            ids = [r["batch_id"] for r in fresh.select("batch_id").distinct().orderBy("batch_id").collect()]
             steps = self.model.advance(state, fresh, ids)
             rows = [(int(b), *r) for b, st in steps for r in self.model.to_rows(st)]
             table = self.spark.createDataFrame(rows, f"batch_id long, {self.model.schema}")

@@ -110,3 +110,51 @@ def test_feature_stream_keeps_running_on_an_interval(spark, sf0001):
     finally:
         query.stop()
     assert sorted({r["batch_id"] for r in trainer.states().collect()}) == ids
+
+
+def by_batch(table, *cols):
+    return {tuple(r[c] for c in ("batch_id", *cols)): r for r in table.collect()}
+
+
+@pytest.mark.parametrize("model", ["mnb", "bnb", "sgd", "kmeans"])
+def test_split_and_late_batches_give_the_same_states(spark, sf0001, model):
+    data = rows(spark, sf0001).filter("batch_id <= 4").cache()
+    whole, parts = (J.FeatureStreamTrainer(spark, M.make(model), new_run_dir(spark, "t_late")) for _ in range(2))
+    whole.process(data, 0)
+    odd = F.col("row_id") % 2 == 1
+    parts.process(data.filter((F.col("batch_id") == 1) & odd), 0)
+    parts.process(data.filter(F.col("batch_id") == 3), 1)
+    parts.process(data.filter((F.col("batch_id") == 1) & ~odd), 2)
+    parts.process(data.filter(F.col("batch_id").isin(0, 2, 4)), 3)
+    key = {"sgd": [], "kmeans": ["cluster"]}.get(model, ["label"])
+    value = {"sgd": "weights", "kmeans": "centroid", "mnb": "theta", "bnb": "p"}[model]
+    want, got = by_batch(whole.states(), *key), by_batch(parts.states(), *key)
+    assert want.keys() == got.keys()
+    assert all(np.allclose(want[k][value], got[k][value]) for k in want)
+    assert by_batch(whole.metrics()).keys() == by_batch(parts.metrics()).keys()
+
+
+@pytest.mark.parametrize("training_rows", [0, 1])
+def test_kmeans_stream_starts_from_a_batch_with_few_training_rows(spark, sf0001, training_rows):
+    from spamlane.plans import learners as L
+
+    data = rows(spark, sf0001).filter("batch_id <= 2").cache()
+    few = [r[0] for r in data.filter("batch_id = 0 and not holdout").orderBy("row_id").limit(training_rows).select("row_id").collect()]
+    data = data.withColumn("holdout", F.col("holdout") | ((F.col("batch_id") == 0) & ~F.col("row_id").isin(few)))
+    run = new_run_dir(spark, "t_kmeans_start")
+    for b in (0, 1, 2):
+        J.FeatureStreamTrainer(spark, M.make("kmeans"), f"{run}/job").process(data.filter(F.col("batch_id") == b), b)
+    table = {r["batch_id"]: r["centroids"] for r in L.run_kmeans(data, f"{run}/table").state.collect()}
+    got = by_batch(J.FeatureStreamTrainer(spark, M.make("kmeans"), f"{run}/job").states(), "cluster")
+    assert {b for b, _ in got} == set(table)
+    assert all(np.allclose(r["centroid"], table[b][k]) for (b, k), r in got.items())
+
+
+def test_sgd_is_sequential_however_small_its_ranges_are(spark, sf0001):
+    from spamlane.operators import sgd
+
+    train = rows(spark, sf0001).filter("not holdout and batch_id <= 2").drop("holdout").cache()
+    counts = [(r["batch_id"], r["count"]) for r in train.groupBy("batch_id").count().orderBy("batch_id").collect()]
+    whole, ranges = (list(sgd.train_batches(train, counts, sgd.LinearState.zeros(10), shard_rows=n)) for n in (10**6, 5))
+    assert [(b, s.t) for b, s, _ in whole] == [(b, s.t) for b, s, _ in ranges]
+    assert all(np.allclose(a[1].weights, b[1].weights) for a, b in zip(whole, ranges))
