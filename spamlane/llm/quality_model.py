@@ -59,6 +59,7 @@ class QualityNet:
         embedding[0] = 0  # padding
         x = embedding[blocks.data].reshape(-1, STEP * EMBEDDING)
         response = (x[:-1] @ w["left"] + x[1:] @ w["right"]).reshape(-1, BLOCK // STEP, FILTERS)
+        response[blocks.first + blocks.count - 1, -1] = -np.inf  # half of it lies in the next text
         at = response.argmax(1)
         top = np.take_along_axis(response, at[:, None], 1)[:, 0]
         text = np.repeat(np.arange(len(blocks.count)), blocks.count)

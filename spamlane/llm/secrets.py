@@ -77,10 +77,16 @@ def train(samples: DataFrame) -> list[float]:
     ))).alias("pair"))
     counts = {(r["random"], r["pair"]): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
 
+    single, first = {}, {}
+    for (random, pair), n in counts.items():
+        single[random, pair % SIZE] = single.get((random, pair % SIZE), 0) + n
+        first[random, pair // SIZE] = first.get((random, pair // SIZE), 0) + n
+    total = {k: sum(first.get((k, c), 0) for c in range(SIZE)) for k in (False, True)}
+
     def log_share(random: bool, pair: int) -> float:
-        first = pair // SIZE * SIZE
-        total = sum(counts.get((random, first + i), 0) for i in range(SIZE))
-        return math.log((counts.get((random, pair), 0) + 0.5) / (total + 0.5 * SIZE))
+        """Share of the pair among those with its first character; rare ones lean on how frequent the second is."""
+        alone = (single.get((random, pair % SIZE), 0) + 0.5) / (total[random] + 0.5 * SIZE)
+        return math.log((counts.get((random, pair), 0) + 5 * alone) / (first.get((random, pair // SIZE), 0) + 5))
 
     return [round(log_share(True, p) - log_share(False, p), 4) for p in range(SIZE * SIZE)]
 
