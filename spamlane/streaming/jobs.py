@@ -82,7 +82,7 @@ class FeatureStreamTrainer:
             steps = self.model.advance(state, fresh, ids)
             rows = [(int(b), *r) for b, st in steps for r in self.model.to_rows(st)]
             table = self.spark.createDataFrame(rows, f"batch_id long, {self.model.schema}")
-            metrics = batch_metrics(self.model.predict_table(fresh, table))
+            metrics = batch_metrics(self.model.predict_table(fresh, table), only_with_holdout=False)
             (
                 metrics.select("batch_id", "n_train", "n_test", *METRICS).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{self.run_dir}/metrics")
