@@ -6,6 +6,7 @@ averaged over the chunks and combined into one probability.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -127,13 +128,19 @@ def sample(
 
 
 def train(texts: list[str], labels: list[int]) -> QualityNet:
-    """A network fitted to the samples; with one label or none, a constant score for that label (or 0.5)."""
+    """A network fitted to the samples; with one label or none, a constant score for that label (or 0.5).
+
+    A short excerpt of each text is learned as well, so that short texts are not judged by their length.
+    """
     net = QualityNet.start()
     if len(set(labels)) < 2:
         net.weights["out"][:] = 0
         net.weights["out_bias"][:] = 3 * (2 * labels[0] - 1) if labels else 0
     else:
-        net.fit(texts, labels)
+        rng = random.Random(0)
+        starts = [rng.randrange(max(1, len(t) - 20)) for t in texts]
+        excerpts = [t[at : at + rng.randrange(20, 200)] for t, at in zip(texts, starts)]
+        net.fit(texts + excerpts, labels + labels)
     return net
 
 
