@@ -220,7 +220,8 @@ def encode(text: Column, spec: str) -> Column:
         offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))
 
-    return ids(text)
+    # Spark then never repeats the encoding for each use of the ids.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, spec: str) -> Column:
