@@ -17,6 +17,8 @@ from spamlane.plans.learners import materialize
 from spamlane.session import new_run_dir, read_table
 
 SEED = 42
+#: Tasks that train one Word2Vec model side by side.
+TRAINING_TASKS = 4
 VECTOR_COLS = ["subject_vector", "body_vector"]
 
 
@@ -24,12 +26,13 @@ def _field_sentences(emails: DataFrame, field: str) -> DataFrame:
     return emails.select(F.col(f"{field}_bigrams").alias("bigrams"))
 
 
-def word2vec_fit(spark: SparkSession, tables_dir: str, seed: int = SEED, min_count: int = 0) -> DataFrame:
+def word2vec_fit(
+    spark: SparkSession, tables_dir: str, seed: int = SEED, min_count: int = 0, partitions: int = TRAINING_TASKS
+) -> DataFrame:
     """Skip-gram embeddings of 5 values for every bigram, fitted separately on subjects and bodies."""
     emails = X.with_bigrams(E.project(read_table(spark, tables_dir, "messages")))
     run_dir = new_run_dir(spark, "word2vec")
     emails = materialize(emails.select("msg_id", "subject_bigrams", "body_bigrams"), f"{run_dir}/bigrams")
-    partitions = W.partitions_for(emails.count())
     parts = []
     for f in TEXT_FIELDS:
         vec = W.fit_vectors(_field_sentences(emails, f), seed, min_count=min_count, num_partitions=partitions)
@@ -54,7 +57,7 @@ def word2vec_fit_sampled(
         if fraction < 1.0:
             sentences = sentences.sample(fraction=fraction, seed=seed)
         min_count = W.bounded_min_count(sentences, max_vocabulary)
-        vec = W.fit_vectors(sentences, seed, min_count=min_count, num_partitions=4)
+        vec = W.fit_vectors(sentences, seed, min_count=min_count, num_partitions=TRAINING_TASKS)
         parts.append(vec.select(
             F.lit(f).alias("field"), "bigram", "vector",
             F.lit(min_count).alias("min_count"), F.lit(float(fraction)).alias("sample_fraction"),
@@ -67,14 +70,15 @@ def _accepted_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.accepted(E.project(msgs, ("msg_id", "source_file")))
 
 
-def featurize_fit_once(spark: SparkSession, tables_dir: str, seed: int = SEED, run_dir: str | None = None) -> DataFrame:
+def featurize_fit_once(
+    spark: SparkSession, tables_dir: str, seed: int = SEED, run_dir: str | None = None, partitions: int = TRAINING_TASKS
+) -> DataFrame:
     """Embeddings and scaling ranges fitted once on training rows, then applied to every accepted
     email, clipped to [0, 1]. The fitted featurizer (vectors and ranges) is saved with the run."""
     run_dir = run_dir or new_run_dir(spark, "featurize_once")
     emails = E.split(X.with_bigrams(_accepted_emails(spark, tables_dir)), seed)
     emails = materialize(emails.select("msg_id", "label_value", "is_train", "subject_bigrams", "body_bigrams"), f"{run_dir}/bigrams")
     train = emails.filter("is_train")
-    partitions = W.partitions_for(train.count())
     parts = []
     for f in TEXT_FIELDS:
         vec = W.fit_vectors(_field_sentences(train, f), seed, num_partitions=partitions)
@@ -87,47 +91,18 @@ def featurize_fit_once(spark: SparkSession, tables_dir: str, seed: int = SEED, r
 
 
 def per_batch_features(
-    spark: SparkSession, emails: DataFrame, batch_cols: list[str], run_dir: str, seed: int = SEED, parallelism: int = 8
+    spark: SparkSession, emails: DataFrame, batch_cols: list[str], run_dir: str, seed: int = SEED
 ) -> DataFrame:
     """Refits embeddings and min-max ranges on every batch of ``emails`` (accepted rows with
     subject/body bigrams and ``label_value``) and returns the 10 scaled features per email.
 
-    The batch fits are independent, so they run concurrently; the vectors of all batches then go
-    into one table, and a single distributed plan looks them up per batch and scales per batch."""
+    One job fits the embeddings of all batches and fields; a second one looks them up and scales per
+    batch. A batch's features depend only on its own rows."""
     bigrams = materialize(emails, f"{run_dir}/bigrams", batch_cols)
-    nonempty = bigrams.groupBy(*batch_cols).agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.max(F.size(f"{f}_bigrams")).alias(f) for f in TEXT_FIELDS]
-    ).collect()
-
-    def batch_filter(key):
-        cond = None
-        for c, v in zip(batch_cols, key):
-            part = F.col(c) == F.lit(v)
-            cond = part if cond is None else cond & part
-        return cond
-
-    jobs = []
-    for r in nonempty:
-        key = tuple(r[c] for c in batch_cols)
-        for f in TEXT_FIELDS:
-            if r[f] and r[f] > 0:
-                jobs.append(((key, f), _field_sentences(bigrams.filter(batch_filter(key)), f), W.partitions_for(r["_rows"])))
-    vocab_dir = f"{run_dir}/vocab"
-    schema = ", ".join(f"{c} {bigrams.schema[c].dataType.simpleString()}" for c in batch_cols)
-    spark.createDataFrame([], f"{schema}, field string, bigram string, vector array<double>").write.mode(
-        "overwrite"
-    ).parquet(f"{vocab_dir}/fit=-1")
-    names = {k: i for i, (k, _, _) in enumerate(jobs)}
-
-    def save(job_key, vec):
-        key, f = job_key
-        lits = [F.lit(v).cast(bigrams.schema[c].dataType).alias(c) for c, v in zip(batch_cols, key)]
-        vec.select(*lits, F.lit(f).alias("field"), "bigram", "vector").write.mode("overwrite").parquet(
-            f"{vocab_dir}/fit={names[job_key]}"
-        )
-
-    W.fit_many(jobs, seed, parallelism, on_fitted=save)
-    vocab = spark.read.parquet(vocab_dir).drop("fit")
+    sentences = reduce(DataFrame.unionByName, [
+        bigrams.select(*batch_cols, "msg_id", F.lit(f).alias("field"), F.col(f"{f}_bigrams").alias("bigrams")) for f in TEXT_FIELDS
+    ])
+    vocab = materialize(W.fit_groups(sentences, [*batch_cols, "field"], seed), f"{run_dir}/vocab")
     carry = [c for c in bigrams.columns if c not in ("msg_id", "subject_bigrams", "body_bigrams", *batch_cols)]
     dv = materialize(
         X.document_vectors(bigrams, vocab, ["msg_id"], carry=carry + batch_cols, vector_keys=batch_cols), f"{run_dir}/vectors"
