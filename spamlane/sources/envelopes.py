@@ -21,8 +21,8 @@ EMAIL_FIELDS = ("feature0", "feature1", "feature2")
 EMAIL_RECORD = T.StructType([T.StructField(f, T.StringType()) for f in EMAIL_FIELDS])
 EMAIL_ENVELOPE = T.MapType(T.StringType(), EMAIL_RECORD)
 LENIENT_JSON = {"allowNonNumericNumbers": "true", "allowUnquotedControlChars": "true", "mode": "PERMISSIVE"}
-# A bare NaN read into a string field comes back as the quoted token text.
-BARE_NAN_AS_TEXT = '"NaN"'
+# A bare NaN as a member's value. Inside a string a backslash stands before each quote, so texts never match.
+BARE_NAN = r'(?<!\\)("\s*:\s*)NaN(?=\s*[,}])'
 
 
 @dataclass
@@ -35,26 +35,34 @@ class Decoded:
     quarantine: DataFrame
 
 
-def _missing_as_nan(c: Column) -> Column:
-    return F.when(c.isNull() | (c == BARE_NAN_AS_TEXT), F.lit(MISSING_TEXT)).otherwise(c)
+def parse(lines: DataFrame, key_cols: tuple[str, ...] = ("file_name",), value_col: str = "value") -> DataFrame:
+    """Every line with its records ``_m`` and the ``reason`` why it is no envelope (NULL for a good one).
 
-
-def decode(lines: DataFrame, key_cols: tuple[str, ...] = ("file_name",), value_col: str = "value") -> Decoded:
-    parsed = lines.select(*key_cols, value_col, F.from_json(value_col, EMAIL_ENVELOPE, LENIENT_JSON).alias("_m"))
+    The explode of one element keeps Spark from parsing a line again for each use of the result."""
+    records = F.from_json(F.regexp_replace(value_col, BARE_NAN, "$1null"), EMAIL_ENVELOPE, LENIENT_JSON)
+    parsed = lines.select(*key_cols, value_col, F.explode(F.array(records)).alias("_m"))
     m = F.col("_m")
     reason = (
         F.when(F.col(value_col).isNull() | (F.trim(F.col(value_col)) == ""), F.lit("empty"))
         .when(m.isNull(), F.lit("malformed"))
-        .when(~F.forall(F.map_keys(m), lambda k: F.regexp_like(k, F.lit(r"^[0-9]{1,9}$"))), F.lit("bad_key"))
+        .when(~F.forall(F.map_keys(m), lambda k: k.rlike("^[0-9]+$") & k.try_cast("int").isNotNull()), F.lit("bad_key"))
         .when(F.exists(F.map_values(m), lambda v: v.isNull()), F.lit("bad_record"))
     )
-    checked = parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason)
+
+
+def decode(lines: DataFrame, key_cols: tuple[str, ...] = ("file_name",), value_col: str = "value") -> Decoded:
+    return split(parse(lines, key_cols, value_col), key_cols, value_col)
+
+
+def split(checked: DataFrame, key_cols: tuple[str, ...] = ("file_name",), value_col: str = "value") -> Decoded:
+    """Records, sizes and rejected lines of the result of :func:`parse`."""
     good = checked.filter(F.col("reason").isNull())
     entries = good.select(*key_cols, F.explode("_m").alias("_k", "_r"))
     records = entries.select(
         *key_cols,
         F.col("_k").cast("int").alias("row_key"),
-        *[_missing_as_nan(F.col(f"_r.{f}")).alias(n) for f, n in zip(EMAIL_FIELDS, ("subject", "body", "label"))],
+        *[F.coalesce(f"_r.{f}", F.lit(MISSING_TEXT)).alias(n) for f, n in zip(EMAIL_FIELDS, ("subject", "body", "label"))],
     )
     sizes = good.select(*key_cols, F.size("_m").cast("long").alias("n_rows"))
     quarantine = checked.filter(F.col("reason").isNotNull()).select(*key_cols, "reason", value_col)
@@ -99,3 +107,23 @@ def pack_json(rows: DataFrame, batch_cols: list[str], index_col: str, member: Co
     return grouped.select(
         *batch_cols, F.size("_es").cast("long").alias("n_rows"), F.to_json(as_map, {"ignoreNullFields": "false"}).alias("value")
     )
+
+
+#: Envelope files that one task writes.
+FILES_PER_TASK = 500
+
+
+def write_stream_folder(envelopes: DataFrame, folder: str) -> None:
+    """Add every ``value`` to ``folder`` as a text file of its own, for a stream to read.
+
+    ``seq`` counts the envelopes from 0. File names sort in that order, and each task writes its run of
+    consecutive files one after another."""
+    tasks = (envelopes.agg(F.max("seq")).first()[0] or 0) // FILES_PER_TASK + 1
+    placed = envelopes.repartitionById(tasks, F.floor(F.col("seq") / FILES_PER_TASK).cast("int"))
+    placed.sortWithinPartitions("seq").select("value").write.mode("append").option("maxRecordsPerFile", 1).text(folder)
+
+
+def sequence_of(file_name: Column) -> Column:
+    """The ``seq`` of a file that :func:`write_stream_folder` named."""
+    part = lambda pattern: F.regexp_extract(file_name, pattern, 1).cast("long")
+    return part(r"^part-([0-9]+)-") * FILES_PER_TASK + part(r"-c([0-9]+)\.txt$")

@@ -1,9 +1,13 @@
 import json
 import math
+import os
 
 from pyspark.sql import functions as F
 
+from spamlane.operators.emails import project
+from spamlane.plans import codec_jobs
 from spamlane.sources import envelopes as V
+from spamlane.streaming import jobs
 
 # Made-up envelopes for the test, including deliberately broken lines.
 FIXTURE = (
@@ -46,3 +50,27 @@ def test_encode_round_trip(spark):
     got = sorted((r["file_name"], r["row_key"], r["subject"], r["body"], r["label"]) for r in back.collect())
     want = sorted((str(b), i, s if s is not None else "nan", bo, la if la is not None else "nan") for b, i, s, bo, la in rows)
     assert got == want
+
+
+def test_texts_that_look_like_missing_values_stay(spark):
+    # Made-up texts that hold the word NaN, quoted or with JSON around it.
+    texts = ['"NaN"', "NaN", '{"feature0": NaN, "feature1": NaN}', '\\": NaN}', 'x": NaN,']
+    value = json.dumps({str(i): {"feature0": t, "feature1": math.nan, "feature2": None} for i, t in enumerate(texts)})
+    lines = [("a", value), ("b", value.replace('"4"', '"2000000000"')), ("c", value.replace('"4"', '"3000000000"'))]
+    decoded = V.decode(spark.createDataFrame(lines, "file_name string, value string"))
+    got = {(r["file_name"], r["row_key"]): r for r in decoded.records.collect()}
+    assert [got["a", i]["subject"] for i in range(5)] == texts
+    assert {r["body"] for r in got.values()} == {r["label"] for r in got.values()} == {"nan"}
+    assert ("b", 2_000_000_000) in got
+    assert [(r["file_name"], r["reason"]) for r in decoded.quarantine.collect()] == [("c", "bad_key")]
+
+
+def test_replayed_folder_is_read_back_in_order(spark, sf0001, tmp_path):
+    feed = codec_jobs.replay_to_envelopes(spark, sf0001, 7, str(tmp_path / "stream"))
+    files = sorted(p for p in os.listdir(tmp_path / "stream") if p.startswith("part-"))
+    order = sorted(feed.collect(), key=lambda r: (r["source_file"] != "train.csv", r["batch_no"]))
+    assert [(tmp_path / "stream" / f).read_text().rstrip("\n") for f in files] == [r["value"] for r in order]
+    read = jobs.ingest_envelopes(spark, str(tmp_path / "stream"), str(tmp_path / "run"), max_files_per_trigger=100)
+    messages = spark.read.parquet(f"{sf0001}/messages.parquet")
+    columns = ["length", "subject", "body", "label"]
+    assert sorted(map(tuple, read.select(columns).collect())) == sorted(map(tuple, project(messages).select(columns).collect()))
