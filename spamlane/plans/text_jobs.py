@@ -42,6 +42,20 @@ def bigram_vocabulary(spark: SparkSession, tables_dir: str, min_count: int = 0)
     return X.vocabulary(X.bigram_lists(projected(spark, tables_dir)), min_count)
 
 
+def spam_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each bigram of subjects and bodies points to spam (ratio above 1) or ham (below 1).
+
+    The ratio compares the shares of spam and ham emails that hold the bigram, each with one email with and
+    one without it added, so that rare bigrams stay near 1."""
+    emails = E.accepted(projected(spark, tables_dir))
+    spam, ham = F.count_if(F.col("label_value") == 1), F.count_if(F.col("label_value") == 0)
+    total = emails.agg(spam.alias("spam"), ham.alias("ham")).first()
+    held = X.bigram_lists(emails, ("label_value",)).select("label_value", "field", F.explode(F.array_distinct("bigrams")).alias("bigram"))
+    counts = held.groupBy("field", "bigram").agg(spam.alias("n_spam"), ham.alias("n_ham"))
+    share = lambda c, n: (F.col(c) + 1) / F.lit(float(n + 2))
+    return counts.withColumn("spam_ratio", share("n_spam", total["spam"]) / share("n_ham", total["ham"]))
+
+
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct bigrams per field (HyperLogLog++, 1% standard error) and exact occurrences,
     to size an embedding vocabulary before fitting it."""
@@ -121,6 +135,18 @@ WITH bg AS ({BIGRAMS_SQL}), ex AS (SELECT msg_id, field, unnest(bigrams) AS bigr
 SELECT field, bigram, COUNT(*) AS occurrences, COUNT(DISTINCT msg_id) AS n_messages FROM ex GROUP BY ALL
 """
 
+SPAM_BIGRAMS_SQL = f"""
+WITH lab AS (
+  SELECT msg_id, lower(trim(label, ' ')) = 'spam' AS spam FROM messages WHERE lower(trim(label, ' ')) IN ('spam', 'ham')
+), n AS (SELECT count_if(spam) AS spam, count_if(NOT spam) AS ham FROM lab),
+held AS (SELECT DISTINCT msg_id, field, unnest(bigrams) AS bigram FROM ({BIGRAMS_SQL})),
+c AS (
+  SELECT field, bigram, CAST(count_if(spam) AS BIGINT) AS n_spam, CAST(count_if(NOT spam) AS BIGINT) AS n_ham
+  FROM held JOIN lab USING (msg_id) GROUP BY ALL
+)
+SELECT c.*, ((n_spam + 1) / (n.spam + 2)) / ((n_ham + 1) / (n.ham + 2)) AS spam_ratio FROM c, n
+"""
+
 DOCUMENT_VECTORS_SQL = f"""
 WITH bg AS ({BIGRAMS_SQL}),
 ex AS (SELECT msg_id, field, unnest(bigrams) AS bigram FROM bg),

@@ -15,7 +15,7 @@ CASES = [
     (text_jobs, n)
     for n in (
         "tokenize", "stop_words", "bigrams", "bigram_vocabulary", "document_vectors", "minmax_scale", "assemble_features",
-        "bigram_vocabulary_drift",
+        "bigram_vocabulary_drift", "spam_bigrams",
     )
 ] + [
     (report_jobs, n)
