@@ -117,9 +117,12 @@ def kmeans_seed(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFra
     return spark.createDataFrame([(k, [float(v) for v in c]) for k, c in enumerate(centres)], "cluster int, centroid array<double>")
 
 
-def kmeans_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two-centre mini-batch k-means: centres and counts after every batch."""
-    run = L.run_kmeans(feature_rows(spark, tables_dir), new_run_dir(spark, "kmeans_state"))
+def kmeans_state(spark: SparkSession, tables_dir: str, init: list[list[float]] | None = None) -> DataFrame:
+    """Two-centre mini-batch k-means: centres and counts after every batch.
+
+    ``init`` holds the two starting centres, for example those of :func:`kmeans_seed`; by default they are
+    the training rows with the smallest ids."""
+    run = L.run_kmeans(feature_rows(spark, tables_dir), new_run_dir(spark, "kmeans_state"), start=init)
     return L.kmeans_state_rows(run.state)
 
 

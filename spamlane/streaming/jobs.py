@@ -158,11 +158,12 @@ class EnvelopeStreamTrainer:
         if not todo:
             return
         latest = self.store.latest()
-        state = self.model.start() if latest is None else self.model.from_rows(self.store.read(latest).collect())
+        saved = [] if latest is None else self.store.rows(latest)
+        state = self.model.from_rows(saved) if saved else self.model.start()
         emails = _projected(decoded.records.filter(F.col("file_name").isin(todo)))
         emails = emails.withColumn("label_value", label_value(F.col("label")))
         accepted = X.with_bigrams(emails.filter(F.col("label_value").isNotNull()))
-        accepted = accepted.withColumn("msg_id", F.xxhash64("file_name", "row_key"))
+        accepted = accepted.withColumn("msg_id", F.concat_ws(":", "file_name", F.col("row_key").cast("string")))
         feats = self._features(accepted, epoch_id)
         first = (latest or 0) + 1
         ids = list(range(first, first + len(todo)))
@@ -244,7 +245,9 @@ def count_batches(spark: SparkSession, source_dir: str, run_dir: str, max_files_
 
     def process(lines: DataFrame, epoch_id: int) -> None:
         earlier = _try_read(spark, f"{run_dir}/batches")
-        sizes = _decoded(lines).sizes.filter(F.col("n_rows") > 0)
+        decoded = _decoded(lines)
+        decoded.quarantine.write.mode("overwrite").parquet(f"{run_dir}/quarantine/epoch={epoch_id}")
+        sizes = decoded.sizes.filter(F.col("n_rows") > 0)
         last = 0
         if earlier is not None:
             prior = earlier.filter(F.col("epoch") < epoch_id)
@@ -262,25 +265,22 @@ def count_batches(spark: SparkSession, source_dir: str, run_dir: str, max_files_
 
 
 def label_counts(spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Running count of spam, ham and rejected email records over the stream, kept by Spark's
-    streaming aggregation state and rewritten whole after every micro-batch."""
+    """Count of spam, ham and rejected email records over the stream. Each micro-batch keeps its own
+    counts, so a replayed one replaces them; undecodable lines go to a quarantine table."""
     run_dir = run_dir.rstrip("/")
-    lines = envelope_files(spark, source_dir, max_files_per_trigger)
-    records = V.decode(lines).records
-    counts = records.groupBy(label_class(F.col("label")).alias("label_class")).agg(F.count(F.lit(1)).alias("n_records"))
 
-    def process(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{run_dir}/label_counts")
+    def process(lines: DataFrame, epoch_id: int) -> None:
+        decoded = _decoded(lines)
+        decoded.quarantine.write.mode("overwrite").parquet(f"{run_dir}/quarantine/epoch={epoch_id}")
+        counts = decoded.records.groupBy(label_class(F.col("label")).alias("label_class")).agg(F.count(F.lit(1)).alias("n_records"))
+        counts.write.mode("overwrite").parquet(f"{run_dir}/label_counts/epoch={epoch_id}")
 
-    query = (
-        counts.writeStream.outputMode("complete").foreachBatch(process)
-        .option("checkpointLocation", f"{run_dir}/checkpoint").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    run_available(envelope_files(spark, source_dir, max_files_per_trigger), process, f"{run_dir}/checkpoint")
     classes = spark.createDataFrame([("spam",), ("ham",), ("rejected",)], "label_class string")
     got = _try_read(spark, f"{run_dir}/label_counts")
     if got is None:
         return classes.withColumn("n_records", F.lit(0).cast("long"))
+    got = got.groupBy("label_class").agg(F.sum("n_records").alias("n_records"))
     return classes.join(got, "label_class", "left").select("label_class", F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"))
 
 
