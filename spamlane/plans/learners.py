@@ -106,13 +106,13 @@ def run_sgd(
 
 
 def kmeans_history(
-    rows: DataFrame, dim: int = DIM, start: list[list[float]] | None = None, chunk_rows: int = 20_000
+    rows: DataFrame, dim: int = DIM, start: km.Centres | list[list[float]] | None = None, chunk_rows: int = 20_000
 ) -> Iterator[tuple[int, km.Centres]]:
     """(batch, centres after it) for every batch in order. Runs of consecutive batches with at most
     ``chunk_rows`` training rows together are folded in one task; a larger batch is one
     data-parallel assign-and-aggregate job."""
     train = rows.filter(~F.col("holdout")).select("batch_id", "row_id", "features", "label")
-    centres = km.Centres.start(start or km.first_rows_init(train))
+    centres = start if isinstance(start, km.Centres) else km.Centres.start(start or km.first_rows_init(train))
     for run in sgd.plan_chunks(batch_training_counts(rows), chunk_rows):
         trained = [(b, n) for b, n in run if n > 0]
         after: dict[int, km.Centres] = {}
