@@ -8,6 +8,7 @@ All steps are column expressions.
 from __future__ import annotations
 
 import math
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ KINDS = ("assign", "access", "hex", "random")
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 SIZE = len(ALPHABET) + 1
+#: Most words of the documents that the ordinary class learns beside the identifiers.
+WORDS = 20_000
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -56,14 +59,25 @@ def base_spans(text: Column) -> list[Column]:
 
 
 def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = 2000) -> DataFrame:
-    """(token, random) from at most ``rows`` documents: their words, which are ordinary unless a fixed
-    pattern matches, and as random strings the digests of their ids in three notations."""
-    some = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).limit(rows)
-    tokens = F.filter(F.split("text", r"[^A-Za-z0-9+/_=-]+"), lambda w: (F.length(w) >= 4) & ~w.rlike(f"{ACCESS}|{HEX}"))
-    ordinary = some.select(F.explode(F.slice(F.array_distinct(tokens), 1, 200)).alias("token"), F.lit(False).alias("random"))
-    digest = F.sha2(F.coalesce(F.col("id").cast("string"), F.lit("")), 256)
-    notations = F.array(digest, F.base64(F.unhex(digest)), F.upper(F.md5(F.base64(F.unhex(digest)))))
-    return ordinary.unionByName(some.select(F.explode(notations).alias("token"), F.lit(True).alias("random")))
+    """(token, random) to train on. Ordinary are the names in ``identifiers.txt`` and words of about ``rows``
+    documents; random are digests of numbers in several notations.
+
+    Documents and words are chosen by hashes, so their order does not matter. Words are shorter than a
+    candidate and have no digits, which keeps keys that stand in the texts out of the ordinary class.
+    """
+    names = resources.files("spamlane.llm").joinpath("identifiers.txt").read_text(encoding="utf-8").strip()
+    names = docs.sparkSession.range(1).select(F.explode(F.split(F.lit(names), "\n")).alias("token"))
+    highest = min(2**64 * rows // max(docs.count(), 1), 2**64 - 1) - 2**63
+    some = docs.filter(F.xxhash64(id_col, text_col) <= F.lit(highest).cast("long"))
+    words = some.select(F.explode(F.split(text_col, r"[^A-Za-z0-9+/_=-]+")).alias("token")).filter(F.col("token").rlike("^[A-Za-z-]{4,19}$"))
+    words = words.distinct().orderBy(F.xxhash64("token"), "token").limit(WORDS)
+
+    digest = F.sha2(F.col("id").cast("string"), 512)
+    both = F.base64(F.unhex(digest))
+    letters = F.regexp_replace(both, "[^A-Za-z]", "")
+    notations = F.array(digest, F.upper(digest), both, F.lower(both), letters, F.lower(letters), F.upper(letters))
+    noise = docs.sparkSession.range(2000).select(F.explode(notations).alias("token"))
+    return names.unionByName(words).withColumn("random", F.lit(False)).unionByName(noise.withColumn("random", F.lit(True)))
 
 
 def _codes(token: Column) -> Column:
