@@ -123,7 +123,7 @@ def find_secrets(
     text = F.col("text")
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     found = rows.select("row", "text", F.sort_array(F.concat(*base_spans(text))).alias("base"))
-    looks_random = lambda m: m.rlike("[0-9]") & (randomness(m, ratios) > threshold)
+    looks_random = lambda m: randomness(m, ratios) > threshold
     free = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     more = F.filter(_spans(text, CANDIDATE, 3, looks_random), free)
     return found.select("row", "base", F.sort_array(F.concat("base", more)).alias("spans"))
