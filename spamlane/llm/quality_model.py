@@ -1,7 +1,8 @@
 """A byte-level convolutional network that scores how good a text is, in numpy.
 
 Learned filters slide over the whole text. Their largest responses are taken in overlapping chunks,
-averaged over the chunks and combined into one probability.
+averaged over the chunks and combined into one probability. Repeated words look good to every filter,
+so the combination also weighs how much each block repeats itself.
 """
 
 from __future__ import annotations
@@ -20,6 +21,12 @@ STEP = 4
 #: Bytes of a block. A chunk is two neighbouring blocks, so each block lies in two chunks.
 BLOCK = 512
 EMBEDDING, FILTERS = 8, 16
+#: Longest distance in bytes at which a repetition is noticed.
+FARTHEST = 64
+#: Bytes that are compared at one distance.
+PIECE = 128
+#: Brings repetition to the size of the filters' responses.
+SCALE = 40
 
 
 @dataclass
@@ -38,6 +45,21 @@ class Blocks:
         return cls(np.frombuffer(padded + bytes(STEP), np.uint8), np.cumsum(count) - count, count)
 
 
+def repetition(data: np.ndarray) -> np.ndarray:
+    """How much each block repeats itself: the share of bytes that equal the byte a fixed distance before,
+    at the best distance of each piece. It is small in varied text and near 1 for one word over and over."""
+    now = data[: len(data) // BLOCK * BLOCK]
+    before = np.where(now == 0, np.uint8(255), now)  # padding equals nothing: 255 is in no UTF-8 text
+    same, most = np.zeros(len(now), np.uint8), np.zeros(len(now) // PIECE, np.uint8)
+    for distance in range(1, FARTHEST + 1):
+        np.equal(now[distance:], before[:-distance], out=same[distance:].view(bool))
+        same.reshape(-1, BLOCK)[:, :distance] = 0
+        # Adds eight bytes at a time; no sum exceeds PIECE, which fits a byte.
+        counts = same.view(np.uint64).reshape(-1, PIECE // 8).sum(1)
+        most = np.maximum(most, counts.view(np.uint8).reshape(-1, 8).sum(1, dtype=np.uint8))
+    return most.reshape(-1, BLOCK // PIECE).sum(1) / np.maximum(np.count_nonzero(now.reshape(-1, BLOCK), axis=1), 1)
+
+
 class QualityNet:
     """Scores texts between 0 and 1. ``weights`` can be pickled and sent to tasks."""
 
@@ -51,7 +73,7 @@ class QualityNet:
         return cls({
             "embedding": make(256, EMBEDDING, scale=0.5), "left": make(size, FILTERS, scale=0.15),
             "right": make(size, FILTERS, scale=0.15), "bias": np.zeros(FILTERS, np.float32),
-            "out": make(FILTERS, scale=0.3), "out_bias": np.zeros(1, np.float32),
+            "out": make(FILTERS, scale=0.3), "repeats": np.zeros(1, np.float32), "out_bias": np.zeros(1, np.float32),
         })
 
     def _forward(self, blocks: Blocks) -> dict[str, np.ndarray]:
@@ -69,9 +91,10 @@ class QualityNet:
         winner = np.where(top >= top[after], here[:, None], after[:, None])
         chunks = np.maximum(np.take_along_axis(top, winner, 0) + w["bias"], 0)
         features = np.add.reduceat(chunks, blocks.first) / blocks.count[:, None]
-        logit = np.clip(features @ w["out"] + w["out_bias"], -30, 30)
+        repeated = SCALE * np.add.reduceat(repetition(blocks.data), blocks.first) / blocks.count
+        logit = np.clip(features @ w["out"] + repeated * w["repeats"] + w["out_bias"], -30, 30)
         return {"x": x, "at": at, "text": text, "winner": winner, "chunks": chunks, "features": features,
-                "score": 1 / (1 + np.exp(-logit))}
+                "repeated": repeated, "score": 1 / (1 + np.exp(-logit))}
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """The probability of good quality of each text; None counts as empty."""
@@ -87,7 +110,7 @@ class QualityNet:
         np.add.at(top, (f["winner"], columns), chunk)
         place = np.arange(len(top))[:, None] * (BLOCK // STEP) + f["at"]
         embedding = np.zeros_like(w["embedding"])
-        out = {"out": f["features"].T @ error, "out_bias": error.sum(keepdims=True), "bias": chunk.sum(0)}
+        out = {"out": f["features"].T @ error, "repeats": f["repeated"] @ error[:, None], "out_bias": error.sum(keepdims=True), "bias": chunk.sum(0)}
         for side, shift in (("left", 0), ("right", 1)):
             out[side] = np.einsum("bf,bfd->df", top, f["x"][place + shift])
             seen = blocks.data[((place + shift) * STEP)[..., None] + np.arange(STEP)]
