@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamlane.llm import bpe, packing, quality_model, secrets, sharding, similarity_join, token_matrices, warc
+from spamlane.llm import alignment, bpe, packing, quality_model, secrets, sharding, similarity_join, token_matrices, trie_codes, warc
 from spamlane.llm import exact_dedup as dedup
 from spamlane.llm import quality_rules as rules
+from spamlane.llm.storage import stored
 from spamlane.session import new_run_dir, read_table
 
 
@@ -114,3 +116,29 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other, directly or over others between them."""
     found = similarity_join.near_copies(read_table(spark, tables_dir, "documents"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding as a code of eight codebook entries, with the error that this brings."""
+    vectors, width = trie_codes.whole_vectors(read_table(spark, tables_dir, "embeddings"))
+    vectors = stored(vectors.select("vec_id", "label", "whole"), "whole_vectors")
+    books = trie_codes.train(vectors, width)
+    listed = ",".join(str(x) for book in books for entry in book for x in entry)
+    if not listed:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = vectors.select("vec_id", "label", trie_codes.codes(F.col("whole"), books).alias("found"))
+    coded = stored(coded.select("vec_id", "label", "found.code", "found.error"), "vector_codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(similarity_join.small(by_label), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256")
+    )
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model line up in every document."""
+    pieces = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    found = alignment.align_tokens(read_table(spark, tables_dir, "documents"), tokenizer(), pieces)
+    return found.select(
+        F.col("id").alias("doc_id"), F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links",
+        "n_best", "count_sum", "groups_sha256",
+    )
