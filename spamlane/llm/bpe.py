@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Unicode white space, as the split pattern below sees it.
@@ -42,7 +42,7 @@ def byte_characters() -> dict[str, int]:
 class ByteBpe:
     """Encodes texts to ids and back. ``cached_words`` bounds the cache, not the vocabulary."""
 
-    def __init__(self, spec: dict, cached_words: int = 300_000):
+    def __init__(self, spec: dict, cached_words: int = 150_000):
         vocab, to_byte = spec["model"]["vocab"], byte_characters()
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
@@ -194,7 +194,7 @@ def load(spec: str) -> ByteBpe:
     return ByteBpe(json.loads(spec))
 
 
-def slices(texts: pa.Array, limit: int = 4_000_000) -> Iterator[list[str | None]]:
+def slices(texts: pa.Array, limit: int = 500_000) -> Iterator[list[str | None]]:
     """The texts in lists of about ``limit`` characters at most, or one longer text."""
     held, size = [], 0
     for text in texts:
@@ -233,3 +233,26 @@ def decode(ids: Column, spec: str) -> Column:
         return pa.array([None if not r.is_valid else bpe.decode(r.values.to_numpy().tolist()) for r in rows], pa.string())
 
     return text(ids)
+
+
+def round_trip(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row of ``docs``: its id, the text's token ``ids`` and the text that they ``decoded`` to.
+
+    A NULL text counts as empty. Results leave the task after every 500,000 characters or one longer text.
+    """
+    names = ["id", "ids", "decoded"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = load(spec)
+        for batch in batches:
+            at = 0
+            for some in slices(batch.column("text")):
+                found, lengths = bpe.encode(some)
+                ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
+                decoded = [bpe.decode(found[x:y].tolist()) for x, y in zip(ends, ends[1:])]
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(found))
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(at, len(some)), lists, pa.array(decoded, pa.string())], names=names)
+                at += len(some)
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, "id long, ids array<int>, decoded string")

@@ -60,18 +60,19 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests of both."""
-    spec = tokenizer()
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode(F.col("text"), spec).alias("ids"))
-    return docs.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    found = bpe.round_trip(read_table(spark, tables_dir, "documents"), tokenizer())
+    return found.select(
+        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), spec), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document packed into sequences of 1024 tokens, one row per piece."""
-    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer())
+    pieces = packing.pack_documents(
+        read_table(spark, tables_dir, "documents"), tokenizer(), limits=packing.Limits(segments=1024)
+    )
     return pieces.select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
         F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset",
