@@ -12,10 +12,9 @@ from __future__ import annotations
 import functools
 import hashlib
 import heapq
-import json
 import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +22,16 @@ import sentencepiece
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from spamlane.llm.bpe import byte_characters
 from spamlane.llm.storage import stored
+from spamlane.llm.token_ids import encoding, text_ids
 
 #: Classes of first-side ids; the pairs of one class fit a task's memory whatever the corpus size.
 CLASSES = 256
 #: Characters and documents of a block, characters that are split at a time, and runs that are merged at a time.
-BLOCK_CHARACTERS, BLOCK_DOCUMENTS, STRETCH, FAN_IN = 8_000_000, 20_000, 1_000_000, 64
+BLOCK_CHARACTERS, BLOCK_DOCUMENTS, STRETCH, FAN_IN = 4_000_000, 20_000, 500_000, 64
+#: Characters whose new words are learned together.
+LEARNED = 500_000
 #: Blocks that one task of the last step reads.
 BLOCKS_PER_TASK = 8
 #: Both tokenizers start anew at a space between visible characters, so words before and after are independent.
@@ -40,39 +40,32 @@ CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 LOW = 24
 
 
-def aligned(first: list[int], first_sizes: list[int], second: list[int], second_sizes: list[int]) -> list[tuple[list[int], list[int]]]:
-    """The tokens of both sides in groups that end where tokens of both sides end. Sizes are in bytes."""
-    groups, i, j, at, other = [], 0, 0, 0, 0
-    while i < len(first):
-        a, b = i, j
-        at, i = at + first_sizes[i], i + 1
-        while other < at or (other == at and b == j):
-            other, j = other + second_sizes[j], j + 1
-        while at != other:
-            if at < other:
-                at, i = at + first_sizes[i], i + 1
-            else:
-                other, j = other + second_sizes[j], j + 1
-        groups.append((first[a:i], second[b:j]))
-    return groups
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start`` to ``start + size`` of every range, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Side:
+    """One tokenizer's tokens: their bytes, and their ids as text before a comma or before another mark."""
+
+    def __init__(self, of_id: list[bytes], mark: str):
+        self.bytes = of_id
+        self.sizes = np.fromiter(map(len, of_id), np.int64, len(of_id))
+        self.texts = [f"{i}{m}" for i in range(len(of_id)) for m in (",", mark)]
 
 
 class Aligner:
     """Aligns words and remembers them. ``limit`` bounds the characters that are remembered."""
 
-    def __init__(self, first: str, second: bytes, limit: int = 4_000_000):
-        self.first = Tokenizer.from_str(first)
-        self.first.no_truncation()
-        self.first.no_padding()
-        self.first.encode_special_tokens = True
-        to_byte = byte_characters()
-        added = {t["content"] for t in json.loads(first).get("added_tokens", [])}
-        self.first_bytes = {i: bytes(to_byte[c] for c in s) for s, i in self.first.get_vocab().items() if s not in added}
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=second)
-        pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        self.second_bytes = [
-            bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
-        ]
+    def __init__(self, first: str, second: bytes, limit: int = 2_000_000):
+        self.encoding, self.pieces = encoding(first), sentencepiece.SentencePieceProcessor(model_proto=second)
+        piece = lambda i: self.pieces.id_to_piece(i)
+        self.first = Side([self.encoding.decode_single_token_bytes(i) for i in range(self.encoding.n_vocab)], "|")
+        self.second = Side([
+            bytes([int(piece(i)[3:5], 16)]) if self.pieces.is_byte(i) else piece(i).replace("▁", " ").encode()
+            for i in range(self.pieces.get_piece_size())
+        ], ";")
+        self.marked = self.first.texts + self.second.texts
         self.limit = limit
         self._forget()
 
@@ -81,71 +74,109 @@ class Aligner:
         self.characters = 0
         self.texts: list[str] = []
         self.counts = np.zeros((0, 5), np.int64)
-        self.starts = np.zeros(0, np.int64)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.keys, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
+        """Ids of both sides, and which words a tokenizer changes; those have no ids."""
+        one = [self.encoding.encode_ordinary(" " + w) if len(w) < 10_000 else text_ids(" " + w, self.encoding, special=False).tolist() for w in words]
+        two = self.pieces.encode(words, num_threads=1)
+        joined = lambda side, ids: b"".join(map(side.bytes.__getitem__, chain.from_iterable(ids)))
+        changed = np.zeros(len(words), bool)
+        if not joined(self.first, one) == joined(self.second, two) == "".join(" " + w for w in words).encode():
+            for k, word in enumerate(words):
+                if not joined(self.first, one[k : k + 1]) == joined(self.second, two[k : k + 1]) == (" " + word).encode():
+                    changed[k], one[k], two[k] = True, [], []
+        return one, two, changed
+
     def _learn(self, words: list[str]) -> None:
-        counts, keys, times, held = [], [], [], []
-        ours = self.first.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-        for word, one, two in zip(words, ours, self.second.encode(words, num_threads=1)):
-            one, expected = one.ids, (" " + word).encode()
-            parts, others = [self.first_bytes[t] for t in one], [self.second_bytes[t] for t in two]
-            pairs: Counter = Counter()
-            whole = b"".join(parts) == expected == b"".join(others)
-            groups = aligned(one, list(map(len, parts)), two, list(map(len, others))) if whole else []
-            for a, b in groups:
-                if len(a) == len(b) == 1:
-                    pairs[a[0] << LOW | b[0]] += 1
-                else:
-                    b_times = Counter(b).items()
-                    for x, n in Counter(a).items():
-                        for y, m in b_times:
-                            pairs[x << LOW | y] += n * m
-            counts.append((len(one), len(two), len(groups), sum(pairs.values()), not whole))
-            self.texts.append(";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups))
-            held.append(len(pairs))
-            keys += pairs.keys()
-            times += pairs.values()
+        """Groups, links and their text for new words, all at once: no token crosses from one word to the next."""
+        *encoded, changed = self._encode(words)
+        tokens = [np.fromiter(chain.from_iterable(ids), np.int64) for ids in encoded]
+        words_of = [np.repeat(np.arange(len(words)), list(map(len, ids))) for ids in encoded]
+        ends = [np.cumsum(side.sizes[t]) for side, t in zip((self.first, self.second), tokens)]
+        common = np.intersect1d(*ends, assume_unique=True)
+        groups = [np.searchsorted(common, e) for e in ends]
+        word_of_group = np.zeros(len(common), np.int64)
+        word_of_group[groups[0]] = words_of[0]
+
+        # Equal tokens of a group count once, with how many they are; then each meets all of the other side.
+        distinct = []
+        for t, g in zip(tokens, groups):
+            key, n = np.unique(g << LOW | t, return_counts=True)
+            distinct.append((key >> LOW, key & 2**LOW - 1, n))
+        (g, a, n), (h, b, m) = distinct
+        others = np.bincount(h, minlength=len(common))
+        met = spread((np.cumsum(others) - others)[g], others[g])
+        keys, times = np.repeat(a, others[g]) << LOW | b[met], np.repeat(n, others[g]) * m[met]
+        held = np.bincount(word_of_group[g], others[g], len(words)).astype(np.int64)
+        links = np.bincount(np.repeat(word_of_group[g], others[g]), times, len(words)).astype(np.int64)
+
+        # The groups' text: tokens by group, first side first, each with the mark that follows it.
+        last = [np.append(np.diff(x), 1) > 0 for x in groups]
+        order = np.argsort(np.concatenate([2 * groups[0], 2 * groups[1] + 1]), kind="stable")
+        places = np.concatenate([2 * tokens[0] + last[0], 2 * tokens[1] + last[1] + len(self.first.texts)])[order]
+        marked = list(map(self.marked.__getitem__, places.tolist()))
+        sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+        until = np.cumsum(np.bincount(np.concatenate(words_of)[order], sizes, len(words)).astype(np.int64)).tolist()
+        joined = "".join(marked)
+        self.texts += [joined[x : y - 1] if y > x else "" for x, y in zip([0, *until], until)]
+
+        counts = [*(np.bincount(w, minlength=len(words)) for w in words_of), np.bincount(word_of_group, minlength=len(words)), links, changed]
+        self.counts = np.concatenate([self.counts, np.column_stack(counts).astype(np.int64)])
         self.starts = np.append(self.starts, len(self.keys) + np.cumsum(held) - held)
-        self.counts = np.concatenate([self.counts, np.array(counts, np.int64)])
-        self.keys = np.append(self.keys, np.array(keys, np.int64))
-        self.times = np.append(self.times, np.array(times, np.int64))
+        self.sizes = np.append(self.sizes, held)
+        self.keys, self.times = np.append(self.keys, keys), np.append(self.times, times)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.characters += sum(map(len, words))
 
-    def stretch(self, text: str, digest) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For a text that starts at a cut: its five counts, and its id pairs with how often they are linked."""
-        words = CUT.split(text)
-        if self.characters > self.limit:
-            self._forget()
-        if new := list(dict.fromkeys(w for w in words if w not in self.known)):
-            self._learn(new)
-        index = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        digest.update(";".join(map(self.texts.__getitem__, index.tolist())).encode())
-        used, repeats = np.unique(index, return_counts=True)
-        sizes = np.diff(np.append(self.starts, len(self.keys)))[used]
-        at = np.repeat(self.starts[used] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        keys, place = np.unique(self.keys[at], return_inverse=True)
-        times = np.zeros(len(keys), np.int64)
-        np.add.at(times, place, self.times[at] * np.repeat(repeats, sizes))
-        return (self.counts[used] * repeats[:, None]).sum(0), keys, times
-
-    def document(self, text: str) -> tuple[np.ndarray, str, np.ndarray, np.ndarray]:
-        """Counts (tokens of both sides, groups, links), digest of the groups, id pairs and how often they are linked."""
-        digest, total, found, at = hashlib.sha256(), np.zeros(5, np.int64), [], 0
-        while at < len(text):
-            cut = CUT.search(text, at + STRETCH)
-            end = cut.start() if cut else len(text)
-            counts, keys, times = self.stretch(text[at:end], digest)
-            total += counts
-            found.append((keys, times))
-            at = end + 1
-            if at < len(text):
-                digest.update(b";")
-        if not found or total[4]:
-            return np.zeros(4, np.int64), "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        keys, times = summed(*map(np.concatenate, zip(*found))) if len(found) > 1 else found[0]
-        return total[:4], digest.hexdigest(), keys, times
+    def _measure(self, stretches: Iterator[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, str]]:
+        """For each stretch: five counts, id pairs, how often they are linked, and the groups' text."""
+        while some := list(take_characters(stretches, LEARNED)):
+            split = [CUT.split(s) for s in some]
+            if self.characters > self.limit:
+                self._forget()
+            if new := list(dict.fromkeys(w for words in split for w in words if w not in self.known)):
+                self._learn(new)
+            for words in split:
+                index = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+                at = spread(self.starts[index], self.sizes[index])
+                text = ";".join(map(self.texts.__getitem__, index.tolist()))
+                yield self.counts[index].sum(0), *summed(self.keys[at], self.times[at]), text
+
+    def documents(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str, np.ndarray, np.ndarray]]:
+        """Per text: counts (tokens of both sides, groups, links), digest of the groups, id pairs and how often they
+        are linked."""
+        split = [stretches(t) for t in texts]
+        measured = self._measure(chain.from_iterable(split))
+        for some in split:
+            digest, total, found = hashlib.sha256(), np.zeros(5, np.int64), []
+            for counts, keys, times, text in islice(measured, len(some)):
+                digest.update((";" if found else "").encode() + text.encode())
+                total += counts
+                found.append((keys, times))
+            if not found or total[4]:
+                yield np.zeros(4, np.int64), "", np.zeros(0, np.int64), np.zeros(0, np.int64)
+            else:
+                yield total[:4], digest.hexdigest(), *(summed(*map(np.concatenate, zip(*found))) if len(found) > 1 else found[0])
+
+
+def stretches(text: str) -> list[str]:
+    """The text in parts of about ``STRETCH`` characters, without the spaces at which it is cut."""
+    out, at = [], 0
+    while at < len(text):
+        cut = CUT.search(text, at + STRETCH) if len(text) - at > STRETCH else None
+        out.append(text[at : cut.start() if cut else len(text)])
+        at += len(out[-1]) + 1
+    return out
+
+
+def take_characters(texts: Iterator[str], limit: int) -> Iterator[str]:
+    """The next texts, until they have ``limit`` characters."""
+    size = 0
+    while size < limit and (text := next(texts, None)) is not None:
+        size += len(text)
+        yield text
 
 
 @functools.lru_cache(maxsize=1)
@@ -211,10 +242,11 @@ def align_blocks(docs: DataFrame, first: str, second: bytes) -> DataFrame:
 
         size = 0
         for batch in batches:
-            for key, text in zip(*batch.columns):
-                text = text.as_py() or ""
-                held.append((key.as_py(), *aligner.document(text)))
-                size += len(text)
+            ids = iter(batch.column("id").to_pylist())
+            texts = (t.as_py() or "" for t in batch.column("text"))
+            while some := list(take_characters(texts, LEARNED)):
+                held += [(next(ids), *found) for found in aligner.documents(some)]
+                size += sum(map(len, some))
                 if size >= BLOCK_CHARACTERS or len(held) >= BLOCK_DOCUMENTS:
                     yield from close()
                     size = 0

@@ -76,7 +76,7 @@ def test_texts_longer_than_a_stretch(tokenizers, monkeypatch):
     monkeypatch.setattr(alignment, "STRETCH", 100)
     aligner = alignment.Aligner(FIRST.read_text("utf-8"), SECOND.read_bytes(), limit=50)
     for text in (t for t in TEXTS if t):
-        numbers, digest, _, times = aligner.document(text)
+        ((numbers, digest, _, times),) = aligner.documents([text])
         assert (*numbers.tolist(), digest) == plain([text], *tokenizers)[0][:5] and times.sum() == numbers[3]
 
 
