@@ -32,14 +32,14 @@ BROADCAST_ROWS = 1_000_000
 #: A token that more documents share is worked off in blocks of so many documents.
 FEW, BLOCK = 64, 512
 #: Characters of text that a task turns into sets at a time.
-CHARACTERS = 4_000_000
+CHARACTERS = 1_000_000
 
 
 class WordHashes(dict):
     """64-bit hashes of words, kept for the words seen lately."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -91,6 +91,7 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.
                 keys, sets, size = [], [], 0
         if keys:
             yield keys, sets
+    HASHES.clear()
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
