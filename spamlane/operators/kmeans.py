@@ -70,12 +70,40 @@ def plus_plus_seed(train: DataFrame, seed: int, dim: int) -> list[list[float]]:
     return [list(first), list(second if second is not None else first)]
 
 
+def drawn_starts(train: DataFrame, starts: int, seed: int, dim: int) -> list[tuple[list[int], list[list[float]]]]:
+    """For each start, the row ids and features of two training rows drawn as in :func:`plus_plus_seed`, all in two jobs.
+
+    Where no row differs from the first, the second is any other row, or the same one if it is alone. Without
+    rows there are no starts."""
+    row = F.struct("row_id", "features")
+    draw = lambda s, part: seeded_uniform(f"{seed}:{s}:{part}", F.col("row_id"))
+    first = train.agg(*[F.min_by(row, F.struct(draw(s, "first"), "row_id")).alias(str(s)) for s in range(starts)]).first()
+    if not starts or first["0"] is None:
+        return []
+
+    def race(s: int) -> Column:
+        d2 = squared_distance(F.col("features"), first[str(s)]["features"], dim)
+        same = F.when(F.col("row_id") == first[str(s)]["row_id"], F.lit(2)).otherwise(F.lit(1))
+        rank = F.when(d2 > 0, F.lit(0)).otherwise(same)
+        return F.struct(rank, F.when(d2 > 0, -F.log(draw(s, "second")) / d2).otherwise(draw(s, "second")), "row_id")
+
+    second = train.agg(*[F.min_by(row, race(s)).alias(str(s)) for s in range(starts)]).first()
+    pairs = [(first[str(s)], second[str(s)]) for s in range(starts)]
+    return [([a["row_id"], b["row_id"]], [list(a["features"]), list(b["features"])]) for a, b in pairs]
+
+
 def update(centres: Centres, batch_rows: DataFrame, dim: int) -> Centres:
     """One mini-batch step over ``batch_rows`` (features, label)."""
-    cluster = nearest(F.col("features"), centres.centroids, dim)
+    return update_all([centres], batch_rows, dim)[0]
+
+
+def update_all(models: list[Centres], batch_rows: DataFrame, dim: int) -> list[Centres]:
+    """One mini-batch step of several models, in one job."""
+    x = F.col("features")
+    clusters = F.array(*[F.struct(F.lit(m).alias("model"), nearest(x, c.centroids, dim).alias("cluster")) for m, c in enumerate(models)])
     stats = (
-        batch_rows.select(cluster.alias("cluster"), "features", "label")
-        .groupBy("cluster")
+        batch_rows.select(F.explode(clusters).alias("in"), "features", "label").select("in.*", "features", "label")
+        .groupBy("model", "cluster")
         .agg(
             F.count(F.lit(1)).alias("m"),
             F.count_if(F.col("label") == 1).alias("spam"),
@@ -83,22 +111,22 @@ def update(centres: Centres, batch_rows: DataFrame, dim: int) -> Centres:
         )
         .collect()
     )
-    out = Centres([list(c) for c in centres.centroids], list(centres.counts), list(centres.spam_counts))
+    moved = [Centres([list(c) for c in m.centroids], list(m.counts), list(m.spam_counts)) for m in models]
     for r in stats:
-        k, m = r["cluster"], r["m"]
+        out, k, m = moved[r["model"]], r["cluster"], r["m"]
         n = out.counts[k]
         out.centroids[k] = [(n * out.centroids[k][j] + r[f"s{j}"]) / (n + m) for j in range(dim)]
         out.counts[k] = n + m
         out.spam_counts[k] += r["spam"]
-    return out
+    return moved
 
 
 def assign(rows: DataFrame, state: DataFrame, dim: int = 10, batch_col: str = "batch_id") -> DataFrame:
     """Adds ``cluster``: the nearer centre after each row's batch, from a state table with one row per
-    batch holding ``centroids`` (array of the two centres)."""
+    batch holding ``centroids`` (array of the two centres). A batch without state gives NULL."""
     joined = join_batch_state(rows, state.select(batch_col, "centroids", "majority"), batch_col)
     cents = [[F.get(F.get("centroids", k), j) for j in range(dim)] for k in range(K)]
-    out = joined.withColumn("cluster", nearest(F.col("features"), cents, dim))
+    out = joined.withColumn("cluster", F.when(F.col("centroids").isNotNull(), nearest(F.col("features"), cents, dim)))
     return out.withColumn("aligned", F.coalesce(F.get("majority", F.col("cluster")), F.col("cluster"))).select(
         *rows.columns, "cluster", "aligned"
     )
@@ -175,13 +203,44 @@ def _fold_expr(batches: Column, start: Centres, dim: int) -> Column:
 
 def fold_chunk(chunk_rows: DataFrame, start: Centres, dim: int) -> list[tuple[int, Centres]]:
     """One task folds a chunk of consecutive small batches; returns (batch, centres after it)."""
+    return fold_chunk_all(chunk_rows, [start], dim)[0]
+
+
+def fold_chunk_all(chunk_rows: DataFrame, starts: list[Centres], dim: int) -> list[list[tuple[int, Centres]]]:
+    """:func:`fold_chunk` for several models over the same rows, in one job."""
     per_batch = chunk_rows.groupBy(F.col("batch_id").cast("long").alias("batch_id")).agg(
         F.collect_list(F.struct(F.col("features").alias("x"), F.col("label").alias("label"))).alias("rows")
     )
     packed = F.array_sort(F.collect_list(F.struct("batch_id", "rows")), lambda a, b: F.when(
         a["batch_id"] < b["batch_id"], F.lit(-1)).when(a["batch_id"] > b["batch_id"], F.lit(1)).otherwise(F.lit(0)))
-    (row,) = per_batch.groupBy().agg(_fold_expr(packed, start, dim).alias("states")).collect()
-    return [
-        (s["batch_id"], Centres([list(c) for c in s["c"]], list(s["n"]), list(s["spam"])))
-        for s in row["states"]
-    ]
+    row = per_batch.groupBy().agg(packed.alias("packed")).select(
+        *[_fold_expr(F.col("packed"), s, dim).alias(str(m)) for m, s in enumerate(starts)]
+    ).first()
+    state = lambda s: (s["batch_id"], Centres([list(c) for c in s["c"]], list(s["n"]), list(s["spam"])))
+    return [[state(s) for s in row[str(m)]] for m in range(len(starts))]
+
+
+def judge(rows: DataFrame, models: list[Centres], dim: int) -> list[tuple[float, float | None]]:
+    """(inertia, accuracy) of each model, from one pass over ``rows`` (features, label, holdout).
+
+    Inertia sums training rows' squared distances to the nearer centre. A holdout row is predicted as the
+    majority training label at its nearest centre; without holdout rows the accuracy is None."""
+    x = F.col("features")
+    near = F.array(*[F.struct(
+        F.lit(m).alias("model"), nearest(x, c.centroids, dim).alias("cluster"),
+        F.least(*[squared_distance(x, centre, dim) for centre in c.centroids]).alias("d2"),
+    ) for m, c in enumerate(models)])
+    found = rows.select(F.explode(near).alias("in"), "label", "holdout").groupBy("in.model", "in.cluster", "holdout", "label").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("in.d2").alias("d2")
+    ).collect()
+    out = []
+    for m in range(len(models)):
+        own = [r for r in found if r["model"] == m]
+        count = lambda k, holdout, label: sum(r["n"] for r in own if (r["cluster"], r["holdout"], r["label"]) == (k, holdout, label))
+        right = 0
+        for k in range(K):
+            spam, ham = count(k, False, 1), count(k, False, 0)
+            right += count(k, True, majority_label(spam, spam + ham, k))
+        tested = sum(r["n"] for r in own if r["holdout"])
+        out.append((sum(r["d2"] for r in own if not r["holdout"]), right / tested if tested else None))
+    return out

@@ -33,6 +33,7 @@ def word2vec_fit(
     emails = X.with_bigrams(E.project(read_table(spark, tables_dir, "messages")))
     run_dir = new_run_dir(spark, "word2vec")
     emails = materialize(emails.select("msg_id", "subject_bigrams", "body_bigrams"), f"{run_dir}/bigrams")
+    W.require_bigrams(emails)
     parts = []
     for f in TEXT_FIELDS:
         vec = W.fit_vectors(_field_sentences(emails, f), seed, min_count=min_count, num_partitions=partitions)
@@ -49,6 +50,7 @@ def word2vec_fit_sampled(
     emails = X.with_bigrams(E.project(read_table(spark, tables_dir, "messages")))
     run_dir = new_run_dir(spark, "word2vec_sampled")
     emails = materialize(emails.select("msg_id", "subject_bigrams", "body_bigrams"), f"{run_dir}/bigrams")
+    W.require_bigrams(emails)
     n = emails.count()
     fraction = min(1.0, max_sentences / n) if n else 1.0
     parts = []
@@ -79,6 +81,7 @@ def featurize_fit_once(
     emails = E.split(X.with_bigrams(_accepted_emails(spark, tables_dir)), seed)
     emails = materialize(emails.select("msg_id", "label_value", "is_train", "subject_bigrams", "body_bigrams"), f"{run_dir}/bigrams")
     train = emails.filter("is_train")
+    W.require_bigrams(train)
     parts = []
     for f in TEXT_FIELDS:
         vec = W.fit_vectors(_field_sentences(train, f), seed, num_partitions=partitions)

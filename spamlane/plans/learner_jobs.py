@@ -333,3 +333,28 @@ FROM ({_SGD_SCORES_SQL}) WHERE holdout
 SGD_BATCH_METRICS_SQL = _metrics_sql(
     f"SELECT row_id, batch_id, label, holdout, CASE WHEN score > 0 THEN 1 ELSE 0 END AS prediction FROM ({_SGD_SCORES_SQL})"
 )
+
+
+def kmeans_start_comparison(spark: SparkSession, tables_dir: str, starts: int = 3, seed: int = 42) -> DataFrame:
+    """Incremental k-means from several drawn pairs of training rows, and which start ends with the lowest inertia.
+
+    All starts train and are measured together, so more starts add no jobs. Without training rows the result
+    is empty."""
+    rows = feature_rows(spark, tables_dir)
+    train = rows.filter(~F.col("holdout"))
+    first_batch = train.agg(F.min("batch_id")).first()[0]
+    drawn = km.drawn_starts(train.filter(F.col("batch_id") == F.lit(first_batch)), starts, seed, L.DIM)
+    schema = (
+        "start int, first_row_id long, second_row_id long, centroids array<array<double>>, inertia double, accuracy double, best boolean"
+    )
+    models = [km.Centres.start(centres) for _, centres in drawn]
+    if not models:
+        return spark.createDataFrame([], schema)
+    for _, models in L.kmeans_histories(rows, models):
+        pass
+    judged = km.judge(rows, models, L.DIM)
+    best = min(range(len(judged)), key=lambda s: judged[s][0])
+    return spark.createDataFrame([
+        (s, *ids, model.centroids, float(inertia), accuracy, s == best)
+        for s, ((ids, _), model, (inertia, accuracy)) in enumerate(zip(drawn, models, judged))
+    ], schema)

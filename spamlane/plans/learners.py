@@ -108,23 +108,38 @@ def run_sgd(
 def kmeans_history(
     rows: DataFrame, dim: int = DIM, start: km.Centres | list[list[float]] | None = None, chunk_rows: int = 20_000
 ) -> Iterator[tuple[int, km.Centres]]:
-    """(batch, centres after it) for every batch in order. Runs of consecutive batches with at most
-    ``chunk_rows`` training rows together are folded in one task; a larger batch is one
-    data-parallel assign-and-aggregate job."""
+    """(batch, centres after it) for every batch in order; nothing without a start and training rows."""
+    if start is None:
+        train = rows.filter(~F.col("holdout"))
+        if train.isEmpty():
+            return
+        start = km.first_rows_init(train)
+    centres = start if isinstance(start, km.Centres) else km.Centres.start(start)
+    for b, (after,) in kmeans_histories(rows, [centres], dim, chunk_rows):
+        yield b, after
+
+
+def kmeans_histories(
+    rows: DataFrame, starts: list[km.Centres], dim: int = DIM, chunk_rows: int = 20_000
+) -> Iterator[tuple[int, list[km.Centres]]]:
+    """(batch, centres of every model after it) for every batch in order; all models read the rows together.
+
+    Runs of consecutive batches with at most ``chunk_rows`` training rows together are folded in one task; a
+    larger batch is one data-parallel assign-and-aggregate job."""
     train = rows.filter(~F.col("holdout")).select("batch_id", "row_id", "features", "label")
-    centres = start if isinstance(start, km.Centres) else km.Centres.start(start or km.first_rows_init(train))
+    models = starts
     for run in sgd.plan_chunks(batch_training_counts(rows), chunk_rows):
         trained = [(b, n) for b, n in run if n > 0]
-        after: dict[int, km.Centres] = {}
+        after: dict[int, list[km.Centres]] = {}
         if len(trained) == 1 and trained[0][1] > chunk_rows:
-            after[trained[0][0]] = km.update(centres, train.filter(F.col("batch_id") == trained[0][0]), dim)
+            after[trained[0][0]] = km.update_all(models, train.filter(F.col("batch_id") == trained[0][0]), dim)
         elif trained:
             lo, hi = trained[0][0], trained[-1][0]
             part = train.filter((F.col("batch_id") >= lo) & (F.col("batch_id") <= hi))
-            after = dict(km.fold_chunk(part, centres, dim))
+            after = {steps[0][0]: [c for _, c in steps] for steps in zip(*km.fold_chunk_all(part, models, dim))}
         for b, _ in run:
-            centres = after.get(b, centres)
-            yield b, centres
+            models = after.get(b, models)
+            yield b, models
 
 
 def run_kmeans(

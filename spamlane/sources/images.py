@@ -31,14 +31,12 @@ def union_splits(images: DataFrame, key: str = "image_id") -> DataFrame:
 
 
 def record_width(images: DataFrame) -> int:
-    """Length of the first image that has data, in split-file order."""
+    """Length of the first image that has data, in split-file order; at least 1."""
     with_split = images.withColumn("split_no", split_numbers(images))
     first = with_split.filter(F.col("data").isNotNull()).agg(
         F.min_by(F.size("data"), F.struct("split_no", "image_id")).alias("w")
     ).collect()[0]["w"]
-    if first is None:
-        raise ValueError("no image has data")
-    return int(first)
+    return max(first or 0, 1)
 
 
 def feature_map(data: Column, width: int) -> Column:

@@ -83,3 +83,11 @@ def test_kmeans_seed_picks_rows_of_first_batch(spark, sf001):
     assert [r["cluster"] for r in seeds] == [0, 1]
     assert all(list(r["centroid"]) in feats for r in seeds) and seeds[0]["centroid"] != seeds[1]["centroid"]
     assert LJ.kmeans_seed(spark, sf001).collect() == LJ.kmeans_seed(spark, sf001).collect()
+
+
+def test_images_without_any_data_are_all_reported(spark, tmp_path):
+    rows = [(k, "data_batch_1", None, 3) for k in range(3)]
+    spark.createDataFrame(rows, "image_id long, source_file string, data array<int>, label int").write.parquet(f"{tmp_path}/image_rows.parquet")
+    assert C.array_records(spark, str(tmp_path), f"{tmp_path}/rejected").collect() == []
+    assert spark.read.parquet(f"{tmp_path}/rejected").count() == 3
+    assert C.image_envelope_encode(spark, str(tmp_path)).collect() == []

@@ -1,7 +1,9 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from spamlane.operators.embeddings import bounded_min_count, fit_groups, skip_gram
+from spamlane.operators.embeddings import EmptyVocabulary, bounded_min_count, fit_groups, skip_gram
+from spamlane.plans import featurize_jobs as FJ
 
 
 def test_groups_are_fitted_on_their_own_rows_only(spark):
@@ -32,3 +34,16 @@ def test_one_word_many_times_stays_finite():
 def test_minimum_count_keeps_a_word_when_all_counts_are_equal(spark):
     rows = spark.range(1).select(F.array(*[F.lit(f"w{i}") for i in range(10)]).alias("bigrams"))
     assert bounded_min_count(rows, 5) == 1
+
+
+def test_one_field_without_bigrams(spark, tmp_path):
+    # Made-up mail whose subjects are single words.
+    rows = [(k, "train.csv", "hello", f"some words number{k} here", "ham" if k % 2 else "spam") for k in range(20)]
+    table = spark.createDataFrame(rows, "msg_id long, source_file string, subject string, body string, label string")
+    table.write.parquet(f"{tmp_path}/mail/messages.parquet")
+    fitted = FJ.word2vec_fit(spark, f"{tmp_path}/mail").collect()
+    assert {r["field"] for r in fitted} == {"body"}
+    assert FJ.featurize_fit_once(spark, f"{tmp_path}/mail").count() == 20
+    table.withColumn("body", F.lit("one")).write.parquet(f"{tmp_path}/short/messages.parquet")
+    with pytest.raises(EmptyVocabulary):
+        FJ.word2vec_fit(spark, f"{tmp_path}/short")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from spamlane.functions.metrics import confusion_counts, metric_columns
 from spamlane.operators import naive_bayes as nb
+from spamlane.plans import learner_jobs as LJ
 from spamlane.plans import learners as L
 from spamlane.session import new_run_dir, read_table
 
@@ -162,3 +163,43 @@ def test_kmeans_chunked_fold_equals_per_batch_jobs(spark, sf001):
     for b in folded:
         assert np.allclose(folded[b].centroids, per_batch[b].centroids)
         assert folded[b].counts == per_batch[b].counts and folded[b].spam_counts == per_batch[b].spam_counts
+
+
+def test_several_kmeans_starts_equal_separate_runs(spark, sf001):
+    rows = read_table(spark, sf001, "feature_rows")
+    got = LJ.kmeans_start_comparison(spark, sf001, starts=4, seed=3).orderBy("start").collect()
+    table = {r["row_id"]: r for r in rows.collect()}
+    train = [r for r in table.values() if not r["holdout"]]
+    x, labels = np.array([r["features"] for r in train]), np.array([r["label"] for r in train])
+    held = [r for r in table.values() if r["holdout"]]
+    near = lambda x, c: ((x[:, None] - c) ** 2).sum(2)
+    for r in got:
+        first, second = table[r["first_row_id"]], table[r["second_row_id"]]
+        assert first["batch_id"] == second["batch_id"] == min(t["batch_id"] for t in train) and not first["holdout"]
+        *_, (_, alone) = L.kmeans_history(rows, start=[first["features"], second["features"]])
+        centres = np.array(r["centroids"])
+        assert np.allclose(centres, alone.centroids)
+        away = near(x, centres)
+        assert math.isclose(r["inertia"], away.min(1).sum(), rel_tol=1e-9)
+        mine = away.argmin(1)
+        majority = [int(2 * labels[mine == k].sum() > (mine == k).sum()) if (mine == k).any() else k for k in (0, 1)]
+        where = near(np.array([h["features"] for h in held]), centres).argmin(1)
+        assert math.isclose(r["accuracy"], np.mean([majority[k] == h["label"] for k, h in zip(where, held)]))
+    assert [r["best"] for r in got].count(True) == 1 and min(got, key=lambda r: r["inertia"])["best"]
+    assert len({(r["first_row_id"], r["second_row_id"]) for r in got}) > 1
+
+
+def test_large_batches_move_all_models_alike(spark, sf001):
+    rows = read_table(spark, sf001, "feature_rows")
+    starts = [L.km.Centres.start([[a] * 10, [b] * 10]) for a, b in ((0.1, 0.9), (0.4, 0.5))]
+    *_, (_, folded) = L.kmeans_histories(rows, starts)
+    *_, (_, moved) = L.kmeans_histories(rows, starts, chunk_rows=5)
+    assert all(np.allclose(a.centroids, b.centroids) and a.counts == b.counts for a, b in zip(folded, moved))
+
+
+def test_kmeans_without_training_rows(spark, tiny, tmp_path):
+    held = tiny.withColumn("holdout", F.lit(True)).withColumn("features", F.array_repeat(F.lit(0.5), 10))
+    held.write.parquet(f"{tmp_path}/feature_rows.parquet")
+    assert LJ.kmeans_start_comparison(spark, str(tmp_path)).collect() == []
+    assert LJ.kmeans_state(spark, str(tmp_path)).collect() == []
+    assert {r["prediction"] for r in LJ.kmeans_assign(spark, str(tmp_path)).collect()} == {None}
