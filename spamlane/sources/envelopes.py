@@ -123,6 +123,12 @@ def write_stream_folder(envelopes: DataFrame, folder: str) -> None:
     placed.sortWithinPartitions("seq").select("value").write.mode("append").option("maxRecordsPerFile", 1).text(folder)
 
 
+def file_runs(last: int | None) -> list[str]:
+    """Patterns for the files that :func:`write_stream_folder` wrote up to ``seq`` ``last``, one per run of
+    consecutive files, in order."""
+    return [] if last is None else [f"part-{n:05d}-*" for n in range(last // FILES_PER_TASK + 1)]
+
+
 def sequence_of(file_name: Column) -> Column:
     """The ``seq`` of a file that :func:`write_stream_folder` named."""
     part = lambda pattern: F.regexp_extract(file_name, pattern, 1).cast("long")

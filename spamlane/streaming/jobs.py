@@ -191,10 +191,13 @@ class EnvelopeStreamTrainer:
         finally:
             rows.unpersist()
 
-    def run(self, source_dir: str, max_files_per_trigger: int = 1, processing_time: str | None = None):
-        """Drains the files present, or with ``processing_time`` keeps running and returns the query."""
+    def run(
+        self, source_dir: str, max_files_per_trigger: int = 1, processing_time: str | None = None, progress: str = "checkpoint"
+    ):
+        """Drains the files present, or with ``processing_time`` keeps running and returns the query. Sources that
+        are read one after the other need a ``progress`` folder each."""
         stream = envelope_files(self.spark, source_dir, max_files_per_trigger)
-        return run_available(stream, self.process, f"{self.run_dir}/checkpoint", processing_time)
+        return run_available(stream, self.process, f"{self.run_dir}/{progress}", processing_time)
 
     def metrics(self) -> DataFrame | None:
         out = _try_read(self.spark, f"{self.run_dir}/metrics")
