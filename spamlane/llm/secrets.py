@@ -59,25 +59,29 @@ def base_spans(text: Column) -> list[Column]:
 
 
 def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = 2000) -> DataFrame:
-    """(token, random) to train on. Ordinary are the names in ``identifiers.txt`` and words of about ``rows``
-    documents; random are digests of numbers in several notations.
+    """(token, random) to train on. Ordinary are the names in ``identifiers.txt``, separator lines, plain numbers
+    and words of about ``rows`` documents; random are digests of numbers in several notations.
 
     Documents and words are chosen by hashes, so their order does not matter. Words are shorter than a
     candidate and have no digits, which keeps keys that stand in the texts out of the ordinary class.
     """
     names = resources.files("spamlane.llm").joinpath("identifiers.txt").read_text(encoding="utf-8").strip()
     names = docs.sparkSession.range(1).select(F.explode(F.split(F.lit(names), "\n")).alias("token"))
+    number = F.concat(*[F.abs(F.xxhash64("id", F.lit(k))).cast("string") for k in range(2)])
+    parts = F.array_join(F.transform(F.sequence(F.col("id"), F.col("id") + 12), lambda i: i.cast("string")), "/")
+    lines = [F.repeat(F.lit(c), 40) for c in "=-_/+"]
+    plain = docs.sparkSession.range(200).select(F.explode(F.array(number, parts, *lines)).alias("token"))
     highest = min(2**64 * rows // max(docs.count(), 1), 2**64 - 1) - 2**63
     some = docs.filter(F.xxhash64(id_col, text_col) <= F.lit(highest).cast("long"))
     words = some.select(F.explode(F.split(text_col, r"[^A-Za-z0-9+/_=-]+")).alias("token")).filter(F.col("token").rlike("^[A-Za-z-]{4,19}$"))
     words = words.distinct().orderBy(F.xxhash64("token"), "token").limit(WORDS)
 
     digest = F.sha2(F.col("id").cast("string"), 512)
-    both = F.base64(F.unhex(digest))
+    both = F.regexp_replace(F.base64(F.unhex(digest)), "=+$", "")
     letters = F.regexp_replace(both, "[^A-Za-z]", "")
     notations = F.array(digest, F.upper(digest), both, F.lower(both), letters, F.lower(letters), F.upper(letters))
     noise = docs.sparkSession.range(2000).select(F.explode(notations).alias("token"))
-    return names.unionByName(words).withColumn("random", F.lit(False)).unionByName(noise.withColumn("random", F.lit(True)))
+    return names.unionByName(plain).unionByName(words).withColumn("random", F.lit(False)).unionByName(noise.withColumn("random", F.lit(True)))
 
 
 def _codes(token: Column) -> Column:
