@@ -25,6 +25,8 @@ EMBEDDING, FILTERS = 8, 16
 FARTHEST = 64
 #: Bytes that are compared at one distance.
 PIECE = 128
+#: Blocks of a long text that are looked at together, which bounds the memory that it takes.
+WINDOW = 1000
 #: Brings repetition to the size of the filters' responses.
 SCALE = 40
 
@@ -38,13 +40,20 @@ class Blocks:
     count: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[str | None]) -> Blocks:
-        raw = [(t or "").encode("utf-8", "replace") for t in texts]
-        count = np.array([(len(r) + STEP) // BLOCK + 1 for r in raw], np.int64)
+    def of(cls, raw: list[bytes]) -> Blocks:
+        count = np.array([blocks_of(r) for r in raw], np.int64)
         padded = b"".join(r.ljust(n * BLOCK, b"\0") for r, n in zip(raw, count.tolist()))
         return cls(np.frombuffer(padded + bytes(STEP), np.uint8), np.cumsum(count) - count, count)
 
 
+def blocks_of(raw: bytes) -> int:
+    return (len(raw) + STEP) // BLOCK + 1
+
+
+def utf8(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "replace")
+
+
 def repetition(data: np.ndarray) -> np.ndarray:
     """How much each block repeats itself: the share of bytes that equal the byte a fixed distance before,
     at the best distance of each piece. It is small in varied text and near 1 for one word over and over."""
@@ -60,6 +69,10 @@ def repetition(data: np.ndarray) -> np.ndarray:
     return most.reshape(-1, BLOCK // PIECE).sum(1) / np.maximum(np.count_nonzero(now.reshape(-1, BLOCK), axis=1), 1)
 
 
+def text_means(features: np.ndarray, blocks: Blocks) -> np.ndarray:
+    return np.add.reduceat(features, blocks.first) / blocks.count[:, None]
+
+
 class QualityNet:
     """Scores texts between 0 and 1. ``weights`` can be pickled and sent to tasks."""
 
@@ -90,27 +103,48 @@ class QualityNet:
         after = np.minimum(here + 1, (blocks.first + blocks.count - 1)[text])
         winner = np.where(top >= top[after], here[:, None], after[:, None])
         chunks = np.maximum(np.take_along_axis(top, winner, 0) + w["bias"], 0)
-        features = np.add.reduceat(chunks, blocks.first) / blocks.count[:, None]
-        repeated = SCALE * np.add.reduceat(repetition(blocks.data), blocks.first) / blocks.count
-        logit = np.clip(features @ w["out"] + repeated * w["repeats"] + w["out_bias"], -30, 30)
-        return {"x": x, "at": at, "text": text, "winner": winner, "chunks": chunks, "features": features,
-                "repeated": repeated, "score": 1 / (1 + np.exp(-logit))}
+        features = np.column_stack([chunks, SCALE * repetition(blocks.data)])
+        return {"x": x, "at": at, "text": text, "winner": winner, "chunks": chunks, "features": features}
+
+    def _probability(self, means: np.ndarray) -> np.ndarray:
+        w = self.weights
+        return 1 / (1 + np.exp(-np.clip(means @ np.concatenate([w["out"], w["repeats"]]) + w["out_bias"], -30, 30)))
+
+    def _long_means(self, raw: bytes) -> np.ndarray:
+        """The mean features of one text, summed up window by window."""
+        count, total = blocks_of(raw), np.zeros(FILTERS + 1)
+        for at in range(0, count, WINDOW):
+            # A chunk reaches into the next block, whose last position needs the block after it.
+            seen = self._forward(Blocks.of([raw[at * BLOCK : (at + WINDOW + 2) * BLOCK]]))["features"]
+            total += seen[: min(WINDOW, count - at)].sum(0, dtype=float)
+        return total / count
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """The probability of good quality of each text; None counts as empty."""
-        return self._forward(Blocks.of(texts))["score"].astype(float) if texts else np.zeros(0)
+        means, short = np.zeros((len(texts), FILTERS + 1)), {}
+        for k, text in enumerate(texts):
+            raw = utf8(text)
+            if blocks_of(raw) > WINDOW:
+                means[k] = self._long_means(raw)
+            else:
+                short[k] = raw
+        if short:
+            blocks = Blocks.of(list(short.values()))
+            means[list(short)] = text_means(self._forward(blocks)["features"], blocks)
+        return self._probability(means)
 
     def gradients(self, blocks: Blocks, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss."""
         w, f = self.weights, self._forward(blocks)
-        error = ((f["score"] - labels) / len(labels)).astype(np.float32)
+        means = text_means(f["features"], blocks)
+        error = ((self._probability(means) - labels) / len(labels)).astype(np.float32)
         chunk = (error[:, None] * w["out"] / blocks.count[:, None])[f["text"]] * (f["chunks"] > 0)
         top = np.zeros(f["at"].shape, np.float32)
         columns = np.broadcast_to(np.arange(FILTERS), chunk.shape)
         np.add.at(top, (f["winner"], columns), chunk)
         place = np.arange(len(top))[:, None] * (BLOCK // STEP) + f["at"]
         embedding = np.zeros_like(w["embedding"])
-        out = {"out": f["features"].T @ error, "repeats": f["repeated"] @ error[:, None], "out_bias": error.sum(keepdims=True), "bias": chunk.sum(0)}
+        out = {"out": means[:, :-1].T @ error, "repeats": means[:, -1:].T @ error, "out_bias": error.sum(keepdims=True), "bias": chunk.sum(0)}
         for side, shift in (("left", 0), ("right", 1)):
             out[side] = np.einsum("bf,bfd->df", top, f["x"][place + shift])
             seen = blocks.data[((place + shift) * STEP)[..., None] + np.arange(STEP)]
@@ -122,12 +156,13 @@ class QualityNet:
         rng, labels = np.random.default_rng(seed), np.array(labels, np.float32)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        raw = [utf8(t) for t in texts]
         steps, t = epochs * -(-len(texts) // batch), 0
         for _ in range(epochs):
             order = rng.permutation(len(texts))
             for k in range(0, len(order), batch):
                 some, t = order[k : k + batch], t + 1
-                for name, g in self.gradients(Blocks.of([texts[i] for i in some]), labels[some]).items():
+                for name, g in self.gradients(Blocks.of([raw[i] for i in some]), labels[some]).items():
                     mean[name] = 0.9 * mean[name] + 0.1 * g
                     square[name] = 0.99 * square[name] + 0.01 * g * g
                     move = mean[name] / (1 - 0.9**t) / (np.sqrt(square[name] / (1 - 0.99**t)) + 1e-8)
@@ -138,14 +173,17 @@ def sample(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
     rows: int = 2000, longest: int = 50_000,
 ) -> tuple[list[str], list[int]]:
-    """Texts and labels to train on: at most ``rows``, half of each label, of up to ``longest`` characters.
+    """Texts and labels to train on: at most ``rows``, half of each label.
 
-    Rows are chosen by a hash of their id. NULL ids, texts and labels are left out.
+    Rows are chosen by a hash of their id. Of a text over ``longest`` characters, a passage of that length is
+    taken from a place that the hash decides. NULL ids, texts and labels are left out.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
     chosen = [known.filter(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(rows // 2) for k in (0, 1)]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.length("text") <= longest)
-    found = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").select("id", "text", "label")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+    start = F.pmod(F.xxhash64("id"), F.greatest(F.length("text") - longest, F.lit(0)) + 1) + 1
+    passage = F.col("text").substr(start.cast("int"), F.lit(longest))
+    found = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").select("id", passage.alias("text"), "label")
     got = sorted(map(tuple, found.limit(2 * rows).collect()))
     return [t for _, t, _ in got], [k for _, _, k in got]
 

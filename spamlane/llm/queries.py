@@ -96,6 +96,7 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         warc.field(metadata, "key").cast("long").alias("page_id"), response["payload_bytes"].alias("payload_bytes"),
         F.coalesce(read_back, F.regexp_replace(response["payload_digest"], "^sha1:", "")).alias("payload_digest"),
         response["type"].alias("record_type"), warc.field(metadata, "revisit-of").cast("long").alias("refers_to"),
+        F.col("request.start_line").alias("request_line"),
     )
 
 

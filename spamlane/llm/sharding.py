@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamlane.llm.storage import stored
+from spamlane.session import shuffle_partitions
 
 #: Directory entries that are broadcast at most; a larger directory is joined by shuffle.
 BROADCAST_ENTRIES = 200_000
@@ -77,9 +78,12 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the rows of ``assign_shards`` below ``path``: a folder ``name=b<bits>`` with one file for each shard."""
+    """Write the rows of ``assign_shards`` below ``path``: a folder ``name=b<bits>`` with one file for each shard.
+
+    The number of writing tasks grows with that of the shards."""
     named = assigned.withColumn("name", F.concat(F.lit("b"), "shard"))
-    named.repartition("name").write.partitionBy("name").parquet(path)
+    shards = max(1, assigned.agg(F.approx_count_distinct("shard")).first()[0])
+    named.repartition(max(shards, shuffle_partitions(assigned.sparkSession)), "name").write.partitionBy("name").parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,9 @@ payload), the request and a metadata record. The latter two name the first in WA
 from __future__ import annotations
 
 import gzip
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +21,9 @@ VERSION = "WARC/1.1"
 END = "\r\n"
 HTTP = "HTTP/1.1 200 OK"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Captures per archive file, so that a task can hold a file of ordinary pages.
+#: Captures per archive file. Payloads of more than ``LONG_PAYLOAD`` bytes get a file each, so no file outgrows a task.
 CAPTURES_PER_FILE = 1000
+LONG_PAYLOAD = 256 * 1024
 #: Repeated payloads whose first keys are broadcast at most; more of them are joined by shuffle.
 BROADCAST_PAYLOADS = 200_000
 
@@ -84,60 +87,79 @@ def write_archives(
     )
     metadata = _record("metadata", _urn("metadata", key, digest), uri, "application/warc-fields", facts, part_of)
     capture = F.concat_ws(END + END, F.when(revisit, again).otherwise(response), request, metadata)
-    rows.select(capture.alias("value")).write.option("lineSep", END + END).option("compression", "gzip").option(
-        "maxRecordsPerFile", CAPTURES_PER_FILE
-    ).text(path)
+    long = F.octet_length("payload") > LONG_PAYLOAD
+    for some, per_file in ((~long, CAPTURES_PER_FILE), (long, 1)):
+        rows.filter(some).select(capture.alias("value")).write.mode("append").option("lineSep", END + END).option(
+            "compression", "gzip"
+        ).option("maxRecordsPerFile", per_file).text(path)
 
 
 SCHEMA = pa.schema([
     ("record_id", pa.string()), ("type", pa.string()), ("concurrent_to", pa.string()), ("refers_to", pa.string()),
-    ("uri", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary()),
+    ("uri", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("start_line", pa.string()),
+    ("payload", pa.binary()),
 ])
 RECORD = (
     "record_id string, type string, concurrent_to string, refers_to string, uri string, payload_digest string, "
-    "payload_bytes long, payload binary"
+    "payload_bytes long, start_line string, payload binary"
 )
 
 
-def parse(archive: bytes, types: tuple[str, ...]) -> Iterator[tuple]:
-    """The records of one archive that have one of ``types``, in the order of ``SCHEMA``.
+def parse(archive: BinaryIO, types: tuple[str, ...]) -> Iterator[tuple]:
+    """The records of one archive that have one of ``types``, in the order of ``SCHEMA``, one at a time.
 
     ``payload`` is what follows the HTTP headers, or the whole block of other content; a revisit has
     none, and its ``payload_bytes`` is the Content-Length of the response that it stands for.
+    ``start_line`` is the first HTTP line: what a request asks for, or the status of a response.
     """
-    at = 0
-    while at < len(archive):
-        top = archive.index(b"\r\n\r\n", at)
-        lines = archive[at:top].decode("utf-8", "replace").split(END)
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        headers = {name.lower(): value for name, _, value in (x.partition(": ") for x in lines[1:])}
-        start, size = top + 4, int(headers["content-length"])
-        at = start + size + 4
+    while version := archive.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record where one should start: {version[:40]!r}")
+        lines = iter(lambda: archive.readline().decode("utf-8", "replace").rstrip(END), "")
+        headers = {name.lower(): value for name, _, value in (x.partition(": ") for x in lines)}
+        payload = archive.read(int(headers["content-length"]))
+        archive.read(4)
         if headers["warc-type"] not in types:
             continue
-        length, payload = size, archive[start : start + size]
+        length, start_line = len(payload), None
         if headers.get("content-type", "").startswith("application/http"):
             http, _, payload = payload.partition(b"\r\n\r\n")
-            length = next((int(x[15:]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")), len(payload))
+            first, *rest = http.split(b"\r\n")
+            start_line = first.decode("utf-8", "replace")
+            length = next((int(x[15:]) for x in rest if x.lower().startswith(b"content-length:")), len(payload))
         yield (
             headers["warc-record-id"], headers["warc-type"], headers.get("warc-concurrent-to"), headers.get("warc-refers-to"),
-            headers.get("warc-target-uri"), headers.get("warc-payload-digest"), length,
+            headers.get("warc-target-uri"), headers.get("warc-payload-digest"), length, start_line,
             None if headers["warc-type"] == "revisit" else payload,
         )
 
 
+def record_batches(records: Iterator[tuple], most_bytes: int = 8 * 2**20) -> Iterator[pa.RecordBatch]:
+    """Records as Arrow batches that end once their payloads exceed ``most_bytes``."""
+    held, size = [], 0
+    for record in records:
+        held.append(record)
+        size += len(record[-1] or b"") + 500
+        if size > most_bytes:
+            yield _batch(held)
+            held, size = [], 0
+    if held:
+        yield _batch(held)
+
+
+def _batch(records: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*records), SCHEMA.types)], schema=SCHEMA)
+
+
 def read_records(spark: SparkSession, path: str, *types: str) -> DataFrame:
     """One row per record of these types in the archives below ``path`` (gzipped or not)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                archive = content.as_py()
-                archive = gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive
-                if records := list(parse(archive, types)):
-                    columns = [pa.array(c, t) for c, t in zip(zip(*records), SCHEMA.types)]
-                    yield pa.RecordBatch.from_arrays(columns, schema=SCHEMA)
+                archive = io.BytesIO(content.as_py())
+                zipped = archive.getbuffer()[:2] == b"\x1f\x8b"
+                yield from record_batches(parse(gzip.open(archive) if zipped else archive, types))
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, RECORD)
 
