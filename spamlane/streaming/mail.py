@@ -1,4 +1,5 @@
-"""Streams of mail that keep their own state: counts per day, and a trained filter applied to what arrives."""
+"""Streams of mail that keep their own state: counts per day, mass mailings, and a trained filter applied to what
+arrives."""
 
 from __future__ import annotations
 
@@ -45,6 +46,39 @@ def spam_by_day(spark: SparkSession, source_dir: str, run_dir: str, max_files_pe
     return table.filter(F.col("epoch") == F.lit(last)).select("day", "n_emails", "n_spam", "n_ham", share.alias("spam_share"))
 
 
+CAMPAIGNS = "subject string, first_sent timestamp, last_sent timestamp, n_emails long, n_spam long, n_ham long"
+
+
+def campaigns(spark: SparkSession, source_dir: str, run_dir: str, gap_seconds: int = 86_400, max_files_per_trigger: int = 1) -> DataFrame:
+    """Subjects that were sent again and again, each time within ``gap_seconds`` of the email before, from message
+    files that arrive in ``source_dir``.
+
+    The state store holds one session for each subject and run of emails, without a watermark, so a late email
+    counts and can join two campaigns. Subjects are compared without outer spaces and in lower case; missing
+    ones ('nan' too) and emails without a time take no part. Rejected labels count in ``n_emails`` only."""
+    run_dir, value = run_dir.rstrip("/"), label_value(F.col("label"))
+    subject = F.lower(F.trim("subject"))
+    mail = messages(spark, source_dir, max_files_per_trigger).withColumn("subject", subject)
+    mail = mail.filter("subject not in ('', 'nan') and sent_at is not null")
+    # Sessions that touch are merged, but emails a whole gap apart are not of one campaign.
+    within = F.session_window("sent_at", f"{gap_seconds * 1_000_000 - 1} microseconds")
+    found = mail.groupBy("subject", within).agg(
+        F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"), F.count(F.lit(1)).alias("n_emails"),
+        F.count_if(value == 1).alias("n_spam"), F.count_if(value == 0).alias("n_ham"),
+    ).filter("n_emails > 1").drop("session_window")
+
+    def process(table: DataFrame, epoch_id: int) -> None:
+        table.write.mode("overwrite").parquet(f"{run_dir}/campaigns/epoch={epoch_id}")
+        spark.createDataFrame([(epoch_id,)], "epoch int").coalesce(1).write.mode("overwrite").parquet(f"{run_dir}/last")
+
+    run_available(found, process, f"{run_dir}/checkpoint", output_mode="complete")
+    try:
+        last = spark.read.parquet(f"{run_dir}/last").first()[0]
+    except AnalysisException:
+        return spark.createDataFrame([], CAMPAIGNS)
+    return spark.read.schema(CAMPAIGNS).parquet(f"{run_dir}/campaigns/epoch={last}")
+
+
 PREDICTIONS = "file_name string, row_key int, log_odds double, prediction int"
 
 
