@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamlane.operators.positions import number_in_scan_order
+from spamlane.plans.learners import materialize
 from spamlane.sources import metric_logs as ML
 from spamlane.session import new_run_dir, read_table
 
@@ -36,13 +37,21 @@ def _long(parsed: DataFrame) -> DataFrame:
 
 def metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 per logged batch of every run, one row per value."""
-    return _long(parsed_logs(spark, tables_dir)).select("log_path", "run", "model", "batch_size", "batch_no", "metric", "value")
+    return _series(parsed_logs(spark, tables_dir))
+
+
+def _series(parsed: DataFrame) -> DataFrame:
+    return _long(parsed).select("log_path", "run", "model", "batch_size", "batch_no", "metric", "value")
 
 
 def classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of each metric per batch size and classifier over all logged batches, an undefined
     value counting as zero."""
-    rows = _long(parsed_logs(spark, tables_dir)).filter(F.col("kind") == "classifier")
+    return _comparison(parsed_logs(spark, tables_dir))
+
+
+def _comparison(parsed: DataFrame) -> DataFrame:
+    rows = _long(parsed).filter(F.col("kind") == "classifier")
     return rows.groupBy("batch_size", "model", "metric").agg(
         F.avg(F.coalesce(F.col("value"), F.lit(0.0))).alias("mean_value"), F.count(F.lit(1)).alias("n_batches")
     )
@@ -50,7 +59,10 @@ def classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean accuracy, precision, recall and F1 of every logged run, undefined values skipped."""
-    parsed = parsed_logs(spark, tables_dir)
+    return _averages(parsed_logs(spark, tables_dir))
+
+
+def _averages(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("log_path", "run", "model", "batch_size", "alpha").agg(
         F.count(F.lit(1)).alias("n_batches"), *[F.avg(m).alias(m) for m in ML.METRICS]
     )
@@ -58,7 +70,11 @@ def run_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_size_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per classifier and metric, the mean at batch sizes 1k, 5k, 10k and 15k side by side."""
-    rows = _long(parsed_logs(spark, tables_dir)).filter(
+    return _grid(parsed_logs(spark, tables_dir))
+
+
+def _grid(parsed: DataFrame) -> DataFrame:
+    rows = _long(parsed).filter(
         (F.col("kind") == "classifier") & F.col("batch_size").isin(list(GRID_SIZES))
     )
     grid = rows.groupBy("model", "metric").pivot("batch_size", list(GRID_SIZES)).agg(F.avg("value"))
@@ -68,7 +84,10 @@ def batch_size_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alpha_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean accuracy per classifier and alpha: runs with another alpha against base runs at batch
     size 10k, which use each model's real default (1 for the naive Bayes models, 0.0001 for SGD)."""
-    parsed = parsed_logs(spark, tables_dir)
+    return _alphas(parsed_logs(spark, tables_dir))
+
+
+def _alphas(parsed: DataFrame) -> DataFrame:
     default = F.lit(None).cast("double")
     for model, a in DEFAULT_ALPHAS.items():
         default = F.when(F.col("model") == model, F.lit(a)).otherwise(default)
@@ -147,21 +166,22 @@ def _as_report(df: DataFrame, name: str) -> DataFrame:
 
 def experiment_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every comparison table behind the experiment charts, from all metric logs and centre
-    snapshots, in one long table (written to the run folder as well)."""
-    grid = batch_size_grid(spark, tables_dir).unpivot(
+    snapshots, in one long table (written to the run folder as well). The logs are parsed once for all tables."""
+    parsed = materialize(parsed_logs(spark, tables_dir), f"{new_run_dir(spark, 'report_logs')}/parsed")
+    grid = _grid(parsed).unpivot(
         ["model", "metric"], [f"bs_{s}" for s in GRID_SIZES], "_bs", "value"
     ).withColumn("batch_size", F.regexp_extract("_bs", r"([0-9]+)", 1).cast("int"))
     parts = [
-        _as_report(metric_series(spark, tables_dir), "metric_series"),
-        _as_report(classifier_comparison(spark, tables_dir).withColumnRenamed("mean_value", "value"), "classifier_comparison"),
+        _as_report(_series(parsed), "metric_series"),
+        _as_report(_comparison(parsed).withColumnRenamed("mean_value", "value"), "classifier_comparison"),
         _as_report(
-            run_averages(spark, tables_dir).unpivot(
+            _averages(parsed).unpivot(
                 ["log_path", "run", "model", "batch_size", "alpha", "n_batches"], list(ML.METRICS), "metric", "value"
             ),
             "run_averages",
         ),
         _as_report(grid, "batch_size_grid"),
-        _as_report(alpha_comparison(spark, tables_dir).withColumn("metric", F.lit("accuracy")).withColumnRenamed("mean_accuracy", "value"), "alpha_comparison"),
+        _as_report(_alphas(parsed).withColumn("metric", F.lit("accuracy")).withColumnRenamed("mean_accuracy", "value"), "alpha_comparison"),
         _as_report(centroid_history(spark, tables_dir), "centroid_history"),
         _as_report(kmeans_accuracy(spark, tables_dir).withColumn("metric", F.lit("accuracy")).withColumnRenamed("accuracy", "value").withColumn("model", F.lit("KMC")), "kmeans_accuracy"),
     ]
