@@ -171,12 +171,10 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     WARC-Concurrent-To and are NULL where the archive has none; of several, one is taken.
     """
     main = read_records(spark, path, "response", "revisit")
-    out = main.select("record_id", F.struct("*").alias("response"))
-    for kind in ("request", "metadata"):
-        part = read_records(spark, path, kind)
-        part = part.groupBy(F.col("concurrent_to").alias("record_id")).agg(F.max(F.struct(*part.columns)).alias(kind))
-        out = out.join(part, "record_id", "left")
-    return out
+    parts = read_records(spark, path, "request", "metadata")
+    one = lambda kind: F.max(F.when(F.col("type") == kind, F.struct(*parts.columns))).alias(kind)
+    parts = parts.groupBy(F.col("concurrent_to").alias("record_id")).agg(one("request"), one("metadata"))
+    return main.select("record_id", F.struct("*").alias("response")).join(parts, "record_id", "left")
 
 
 def field(metadata: Column, name: str) -> Column:
