@@ -15,9 +15,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from spamlane.plans import codec_jobs, email_jobs, featurize_jobs, learner_jobs, replay_jobs, report_jobs, text_jobs
+from spamlane.plans import codec_jobs, email_jobs, featurize_jobs, filter_jobs, learner_jobs, replay_jobs, report_jobs, text_jobs
 
-MODULES = (email_jobs, text_jobs, featurize_jobs, learner_jobs, replay_jobs, codec_jobs, report_jobs)
+MODULES = (email_jobs, text_jobs, featurize_jobs, learner_jobs, replay_jobs, codec_jobs, report_jobs, filter_jobs)
 
 
 def jobs() -> dict:
