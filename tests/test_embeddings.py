@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spamlane.operators.embeddings import EmptyVocabulary, bounded_min_count, fit_groups, skip_gram
+from spamlane.operators.embeddings import EmptyVocabulary, bounded_min_count, fit_groups, fit_vectors, skip_gram
 from spamlane.plans import featurize_jobs as FJ
 
 
@@ -17,6 +17,24 @@ def test_groups_are_fitted_on_their_own_rows_only(spark):
     assert fitted(emails.filter("batch_no = 2").repartition(3)) == {k: v for k, v in both.items() if k[0] == 2}
 
 
+def test_one_model_from_many_parts(spark):
+    # Made-up sentences: "a" and "b" stand between the same words, "c" between others.
+    texts = [(k, ["x", "ab"[k % 2], "y"] if k % 3 else ["p", "c", "q", f"rare {k}"]) for k in range(6000)]
+    texts += [(k, []) for k in range(5)] + [(7, None), (8, ["z"] * 2500)]
+    rows = spark.createDataFrame(texts, "msg_id long, bigrams array<string>")
+    fitted = lambda df, **kw: {r["bigram"]: np.array(r["vector"]) for r in fit_vectors(df, 1, part_bigrams=3000, **kw).collect()}
+    vectors = fitted(rows)
+    assert set(vectors) == {w for _, ws in texts for w in ws or []}
+    assert all(len(v) == 5 and np.isfinite(v).all() for v in vectors.values())
+    # However the rows are spread over tasks, the same vectors come out.
+    again = fitted(rows.repartition(7, "bigrams"))
+    assert all(np.allclose(v, again[w], atol=1e-12) for w, v in vectors.items())
+    assert set(fitted(rows, min_count=2)) == {"a", "b", "c", "x", "y", "p", "q", "z"}
+    near = fitted(rows, max_iter=40)
+    cosine = lambda a, b: near[a] @ near[b] / np.linalg.norm(near[a]) / np.linalg.norm(near[b])
+    assert cosine("a", "b") > 0.9 > cosine("a", "c")
+
+
 def test_words_with_shared_neighbours_grow_alike():
     # Words 0 and 1 stand between words 2 and 3; words 4 and 5 stand between words 6 and 7.
     rng = np.random.default_rng(0)
