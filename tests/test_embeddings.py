@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spamlane.operators.embeddings import EmptyVocabulary, bounded_min_count, fit_groups, fit_vectors, skip_gram
+from spamlane.operators.embeddings import EmptyVocabulary, bounded_min_count, fit_groups, fit_vectors, group_document_vectors, skip_gram
 from spamlane.plans import featurize_jobs as FJ
 
 
@@ -17,6 +17,18 @@ def test_groups_are_fitted_on_their_own_rows_only(spark):
     assert fitted(emails.filter("batch_no = 2").repartition(3)) == {k: v for k, v in both.items() if k[0] == 2}
 
 
+def test_document_vectors_are_means_of_their_groups_embeddings(spark):
+    rows = [(b, i, "ham", [f"w{(i * k) % 7} x" for k in range(i)]) for b in (1, 2) for i in range(5)]
+    emails = spark.createDataFrame(rows, "batch_no long, msg_id long, label string, body_bigrams array<string>")
+    fitted = fit_groups(emails.withColumnRenamed("body_bigrams", "bigrams"), ["batch_no"], 1).collect()
+    vector = {(r["batch_no"], r["bigram"]): np.array(r["vector"]) for r in fitted}
+    got = group_document_vectors(emails, ["batch_no"], ["body"], 1).collect()
+    means = {(r["batch_no"], r["msg_id"], r["label"]): r["body_vector"] for r in got}
+    assert len(got) == len(rows)
+    for b, i, label, words in rows:
+        assert np.allclose(means[b, i, label], np.mean([vector[b, w] for w in words], 0) if words else np.zeros(5))
+
+
 def test_one_model_from_many_parts(spark):
     # Made-up sentences: "a" and "b" stand between the same words, "c" between others.
     texts = [(k, ["x", "ab"[k % 2], "y"] if k % 3 else ["p", "c", "q", f"rare {k}"]) for k in range(6000)]
