@@ -17,6 +17,7 @@ from spamlane.functions.labels import label_class, label_value
 from spamlane.functions.text import projected_text, untrimmed_length
 from spamlane.operators import features as X
 from spamlane.operators.evaluation import batch_metrics
+from spamlane.session import shuffle_partitions
 from spamlane.sources import envelopes as V
 from spamlane.sources.snapshots import SnapshotStore
 from spamlane.streaming.sources import envelope_files, feature_batches, run_available
@@ -149,7 +150,13 @@ class EnvelopeStreamTrainer:
         return scaled.select("msg_id", "file_name", "row_key", "label_value", X.assemble(scaled).alias("features"))
 
     def process(self, lines: DataFrame, epoch_id: int) -> None:
-        decoded = _decoded(lines)
+        parsed = V.parse(lines.dropDuplicates(["file_name"])).persist()
+        try:
+            self._train(V.split(parsed), epoch_id)
+        finally:
+            parsed.unpersist()
+
+    def _train(self, decoded: V.Decoded, epoch_id: int) -> None:
         decoded.quarantine.write.mode("overwrite").parquet(f"{self.run_dir}/quarantine/epoch={epoch_id}")
         sizes = decoded.sizes.filter(F.col("n_rows") > 0).orderBy("file_name").collect()
         names = self.spark.createDataFrame([(r["file_name"],) for r in sizes], "source string")
@@ -162,7 +169,9 @@ class EnvelopeStreamTrainer:
         state = self.model.from_rows(saved) if saved else self.model.start()
         emails = _projected(decoded.records.filter(F.col("file_name").isin(todo)))
         emails = emails.withColumn("label_value", label_value(F.col("label")))
-        accepted = X.with_bigrams(emails.filter(F.col("label_value").isNotNull()))
+        emails = emails.filter(F.col("label_value").isNotNull())
+        # Every file's emails in one task, and the files spread over all tasks.
+        accepted = X.with_bigrams(emails.repartition(shuffle_partitions(self.spark), "file_name"))
         accepted = accepted.withColumn("msg_id", F.concat_ws(":", "file_name", F.col("row_key").cast("string")))
         feats = self._features(accepted, epoch_id)
         first = (latest or 0) + 1
@@ -218,8 +227,8 @@ def ingest_envelopes(spark: SparkSession, source_dir: str, run_dir: str, max_fil
         fresh = lines.dropDuplicates(["file_name"])
         if earlier is not None:
             fresh = fresh.join(earlier.filter(F.col("epoch") != epoch_id).select("file_name"), "file_name", "left_anti")
-        fresh = fresh.persist()
-        decoded = V.decode(fresh)
+        fresh = V.parse(fresh).persist()
+        decoded = V.split(fresh)
         _projected(decoded.records).write.mode("overwrite").parquet(f"{run_dir}/emails/epoch={epoch_id}")
         decoded.quarantine.write.mode("overwrite").parquet(f"{run_dir}/quarantine/epoch={epoch_id}")
         fresh.select("file_name").write.mode("overwrite").parquet(f"{run_dir}/files/epoch={epoch_id}")
