@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from spamlane.functions.text import projected_text, tokens, without_stop_words
 from spamlane.operators import emails as E
-from spamlane.operators.state_join import sized_broadcast
 
 
 def email_words(subject: str = "subject", body: str = "body") -> Column:
@@ -39,7 +38,8 @@ class WordFilter:
             only = F.lit(None) if not (self.spam or self.ham) else F.lit(1 if self.spam else 0)
             return emails.select(*key_cols, F.lit(None).cast("double").alias("log_odds"), only.cast("int").alias("prediction"))
         words = emails.select(*key_cols, F.explode_outer(email_words()).alias("word"))
-        known = words.join(sized_broadcast(self.weights), "word", "left").groupBy(*key_cols).agg(F.sum("weight").alias("weight"))
+        # A broadcast would pass the words through the driver again for every lot of emails that arrives.
+        known = words.join(self.weights.hint("merge"), "word", "left").groupBy(*key_cols).agg(F.sum("weight").alias("weight"))
         odds = F.log(F.lit(self.spam / self.ham)) + F.coalesce("weight", F.lit(0.0))
         return known.select(*key_cols, odds.alias("log_odds")).withColumn("prediction", (F.col("log_odds") > 0).cast("int"))
 

@@ -77,3 +77,11 @@ def test_filter_with_one_class_or_none(spark):
     for keep, expected in (("msg_id = 1", 1), ("msg_id = 2", 0), ("msg_id = 5", None)):
         known = word_filter.train(table.filter(keep), f"{root}/{expected}")
         assert {(r["log_odds"], r["prediction"]) for r in known.score(table, ["msg_id"]).collect()} == {(None, expected)}
+
+
+def test_filter_words_are_not_broadcast(spark):
+    weights = spark.createDataFrame([("offer", 1.0), ("meeting", -2.0)], "word string, weight double")
+    mail = spark.createDataFrame([(1, "Offer", "meeting offer"), (2, "other", None)], "id long, subject string, body string")
+    scored = word_filter.WordFilter(weights, spam=1, ham=1).score(mail, ["id"])
+    assert {r["id"]: (r["log_odds"], r["prediction"]) for r in scored.collect()} == {1: (0.0, 0), 2: (0.0, 0)}
+    assert "Broadcast" not in scored._jdf.queryExecution().executedPlan().toString()
