@@ -40,7 +40,8 @@ class Blocks:
     count: np.ndarray
 
     @classmethod
-    def of(cls, raw: list[bytes]) -> Blocks:
+    def of(cls, texts: list[bytes | str]) -> Blocks:
+        raw = [t if isinstance(t, bytes) else utf8(t) for t in texts]
         count = np.array([blocks_of(r) for r in raw], np.int64)
         padded = b"".join(r.ljust(n * BLOCK, b"\0") for r, n in zip(raw, count.tolist()))
         return cls(np.frombuffer(padded + bytes(STEP), np.uint8), np.cumsum(count) - count, count)
@@ -104,7 +105,11 @@ class QualityNet:
         winner = np.where(top >= top[after], here[:, None], after[:, None])
         chunks = np.maximum(np.take_along_axis(top, winner, 0) + w["bias"], 0)
         features = np.column_stack([chunks, SCALE * repetition(blocks.data)])
-        return {"x": x, "at": at, "text": text, "winner": winner, "chunks": chunks, "features": features}
+        means = text_means(features, blocks)
+        return {
+            "x": x, "at": at, "text": text, "winner": winner, "chunks": chunks, "features": features, "means": means,
+            "score": self._probability(means),
+        }
 
     def _probability(self, means: np.ndarray) -> np.ndarray:
         w = self.weights
@@ -130,14 +135,14 @@ class QualityNet:
                 short[k] = raw
         if short:
             blocks = Blocks.of(list(short.values()))
-            means[list(short)] = text_means(self._forward(blocks)["features"], blocks)
+            means[list(short)] = self._forward(blocks)["means"]
         return self._probability(means)
 
     def gradients(self, blocks: Blocks, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss."""
         w, f = self.weights, self._forward(blocks)
-        means = text_means(f["features"], blocks)
-        error = ((self._probability(means) - labels) / len(labels)).astype(np.float32)
+        means = f["means"]
+        error = ((f["score"] - labels) / len(labels)).astype(np.float32)
         chunk = (error[:, None] * w["out"] / blocks.count[:, None])[f["text"]] * (f["chunks"] > 0)
         top = np.zeros(f["at"].shape, np.float32)
         columns = np.broadcast_to(np.arange(FILTERS), chunk.shape)
