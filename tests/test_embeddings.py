@@ -40,7 +40,7 @@ def test_one_model_from_many_parts(spark):
     assert all(len(v) == 5 and np.isfinite(v).all() for v in vectors.values())
     # However the rows are spread over tasks, the same vectors come out.
     again = fitted(rows.repartition(7, "bigrams"))
-    assert all(np.allclose(v, again[w], atol=1e-12) for w, v in vectors.items())
+    assert all((v == again[w]).all() for w, v in vectors.items())
     assert set(fitted(rows, min_count=2)) == {"a", "b", "c", "x", "y", "p", "q", "z"}
     near = fitted(rows, max_iter=40)
     cosine = lambda a, b: near[a] @ near[b] / np.linalg.norm(near[a]) / np.linalg.norm(near[b])
