@@ -158,3 +158,20 @@ def test_sgd_is_sequential_however_small_its_ranges_are(spark, sf0001):
     whole, ranges = (list(sgd.train_batches(train, counts, sgd.LinearState.zeros(10), shard_rows=n)) for n in (10**6, 5))
     assert [(b, s.t) for b, s, _ in whole] == [(b, s.t) for b, s, _ in ranges]
     assert all(np.allclose(a[1].weights, b[1].weights) for a, b in zip(whole, ranges))
+
+
+def test_batches_of_one_trigger_share_their_files(spark):
+    # Made-up feature rows: two for each of 60 batches.
+    table = [(k, k // 2, [k / 120] * 10, k % 2, False) for k in range(120)]
+    data = spark.createDataFrame(table, "row_id long, batch_id long, features array<double>, label int, holdout boolean")
+    run = new_run_dir(spark, "t_files")
+    trainer = J.FeatureStreamTrainer(spark, M.make("mnb"), run)
+    trainer.process(data.filter("batch_id < 30"), 0)
+    # A run that died while it saved later batches: snapshots without a commit.
+    trainer.store.read(4).withColumn("batch_id", F.lit(30).cast("long")).write.parquet(f"{run}/state/snapshots/save=1")
+    assert trainer.states().agg(F.max("batch_id")).first()[0] == 29 == trainer.store.latest()
+    trainer.process(data.filter("batch_id >= 30"), 1)
+    assert trainer.states().count() == 120 and trainer.metrics().count() == 60
+    files = lambda table: len(spark.read.parquet(f"{run}/{table}").inputFiles())
+    assert files("state/snapshots") == 2 and files("metrics") < 30
+    assert {r["n_rows"] for r in trainer.store.rows(59)} == {60}
