@@ -56,3 +56,8 @@ def test_native_text_rules_match_mllib(spark, sf0001):
     ng = NGram(n=2, inputCol="sw", outputCol="ng").transform(sw)
     joined = ng.join(ours, "msg_id").select("ng", "ours").collect()
     assert joined and all(r["ng"] == r["ours"] for r in joined)
+
+
+def test_only_small_vocabularies_are_broadcast(spark):
+    hinted = lambda n: "Hint" in X.vector_side(spark.range(n))._jdf.queryExecution().analyzed().toString()
+    assert hinted(1000) and not hinted(300_000)
