@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ from spamlane.functions.vectors import squared_distance
 from spamlane.operators.state_join import join_batch_state
 
 K = 2
+#: The centres of one model after one batch.
+STEP_TYPE = "model int, batch_id long, c array<array<double>>, n array<long>, spam array<long>"
+STEP = pa.schema({
+    "model": pa.int32(), "batch_id": pa.int64(), "c": pa.list_(pa.list_(pa.float64())),
+    "n": pa.list_(pa.int64()), "spam": pa.list_(pa.int64()),
+})
 
 
 @dataclass
@@ -139,66 +147,25 @@ def majority_label(spam: int, n: int, cluster: int) -> int:
     return 1 if spam > n - spam else 0
 
 
-CHUNK_STATE_TYPE = (
-    "array<struct<batch_id:bigint,c:array<array<double>>,n:array<bigint>,spam:array<bigint>>>"
-)
-
-
-def _fold_expr(batches: Column, start: Centres, dim: int) -> Column:
-    """Folds batches struct(batch_id, rows array<struct(x, label)>), in batch order, from ``start``.
-
-    Per batch, every row is assigned once (``transform``) to the centres held in the accumulator;
-    an inner ``aggregate`` sums the rows per cluster and its finish step moves the centres and
-    appends the snapshot, so every reference reads a bound value instead of recomputing one."""
-    ks = range(len(start.centroids))
-    zeros_s = F.array(*[F.array(*[F.lit(0.0)] * dim) for _ in ks])
-    zeros_m = F.array(*[F.lit(0).cast("long") for _ in ks])
-
-    def state(c, n, spam, out, s_, m, q, bid) -> Column:
-        return F.struct(
-            c.alias("c"), n.alias("n"), spam.alias("spam"), out.alias("out"),
-            s_.alias("s"), m.alias("m"), q.alias("q"), bid.alias("bid"),
-        )
-
-    init = state(
-        F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in start.centroids]),
-        F.array(*[F.lit(int(n)).cast("long") for n in start.counts]),
-        F.array(*[F.lit(int(n)).cast("long") for n in start.spam_counts]),
-        F.array().cast(CHUNK_STATE_TYPE), zeros_s, zeros_m, zeros_m, F.lit(None).cast("long"),
-    )
-
-    def add_row(a: Column, r: Column) -> Column:
-        hit = [r["k"] == F.lit(k) for k in ks]
-        s_ = F.array(*[
-            F.when(hit[k], F.array(*[F.get(F.get(a["s"], k), j) + F.get(r["x"], j) for j in range(dim)])).otherwise(F.get(a["s"], k))
-            for k in ks
-        ])
-        m = F.array(*[F.get(a["m"], k) + F.when(hit[k], F.lit(1)).otherwise(F.lit(0)) for k in ks])
-        q = F.array(*[F.get(a["q"], k) + F.when(hit[k] & (r["label"] == 1), F.lit(1)).otherwise(F.lit(0)) for k in ks])
-        return state(a["c"], a["n"], a["spam"], a["out"], s_, m, q, a["bid"])
-
-    def end_batch(a: Column) -> Column:
-        cents, counts, spams = [], [], []
-        for k in ks:
-            n, m = F.get(a["n"], k), F.get(a["m"], k)
-            c, s_ = F.get(a["c"], k), F.get(a["s"], k)
-            moved = F.array(*[(n.cast("double") * F.get(c, j) + F.get(s_, j)) / (n + m).cast("double") for j in range(dim)])
-            cents.append(F.when(m > 0, moved).otherwise(c))
-            counts.append(n + m)
-            spams.append(F.get(a["spam"], k) + F.get(a["q"], k))
-        c, n, spam = F.array(*cents), F.array(*counts), F.array(*spams)
-        snap = F.struct(a["bid"].alias("batch_id"), c.alias("c"), n.alias("n"), spam.alias("spam"))
-        return state(c, n, spam, F.concat(a["out"], F.array(snap)), zeros_s, zeros_m, zeros_m, a["bid"])
-
-    def step(acc: Column, batch: Column) -> Column:
-        cents = [[F.get(F.get(acc["c"], k), j) for j in range(dim)] for k in ks]
-        assigned = F.transform(
-            batch["rows"], lambda r: F.struct(r["x"].alias("x"), r["label"].alias("label"), nearest(r["x"], cents, dim).alias("k"))
-        )
-        begin = state(acc["c"], acc["n"], acc["spam"], acc["out"], zeros_s, zeros_m, zeros_m, batch["batch_id"])
-        return F.aggregate(assigned, begin, add_row, end_batch)
-
-    return F.aggregate(batches, init, step, lambda acc: acc["out"])
+def fold(batches: list[tuple[int, np.ndarray, np.ndarray]], start: Centres) -> list[tuple[int, Centres]]:
+    """One mini-batch step for each (batch, features, spam flags), in the given order; returns (batch, centres after it)."""
+    out, held = [], start
+    for batch, x, spam in batches:
+        nearest_to, best = np.zeros(len(x), int), None
+        for k, centre in enumerate(held.centroids):
+            d = np.zeros(len(x))
+            for j, c in enumerate(centre):
+                d += (x[:, j] - c) ** 2
+            closer = np.ones(len(x), bool) if best is None else d < best
+            nearest_to, best = np.where(closer, k, nearest_to), d if best is None else np.where(closer, d, best)
+        moved = Centres([list(c) for c in held.centroids], list(held.counts), list(held.spam_counts))
+        for k, n in enumerate(held.counts):
+            mine = nearest_to == k
+            if m := int(mine.sum()):
+                moved.centroids[k] = ((n * np.array(held.centroids[k]) + x[mine].sum(0)) / (n + m)).tolist()
+                moved.counts[k], moved.spam_counts[k] = n + m, held.spam_counts[k] + int(spam[mine].sum())
+        out.append((batch, held := moved))
+    return out
 
 
 def fold_chunk(chunk_rows: DataFrame, start: Centres, dim: int) -> list[tuple[int, Centres]]:
@@ -208,16 +175,25 @@ def fold_chunk(chunk_rows: DataFrame, start: Centres, dim: int) -> list[tuple[in
 
 def fold_chunk_all(chunk_rows: DataFrame, starts: list[Centres], dim: int) -> list[list[tuple[int, Centres]]]:
     """:func:`fold_chunk` for several models over the same rows, in one job."""
-    per_batch = chunk_rows.groupBy(F.col("batch_id").cast("long").alias("batch_id")).agg(
-        F.collect_list(F.struct(F.col("features").alias("x"), F.col("label").alias("label"))).alias("rows")
+
+    def learn(part: pa.Table) -> pa.Table:
+        part = part.sort_by([("batch_id", "ascending"), ("row_id", "ascending")])
+        x = part.column("features").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(part), -1)[:, :dim]
+        spam = part.column("spam").to_numpy()
+        ids, first = np.unique(part.column("batch_id").to_numpy(), return_index=True)
+        batches = list(zip(ids.tolist(), np.split(x, first[1:]), np.split(spam, first[1:])))
+        steps = [(m, b, c.centroids, c.counts, c.spam_counts) for m, s in enumerate(starts) for b, c in fold(batches, s)]
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*steps), STEP.types)], schema=STEP)
+
+    rows = chunk_rows.select(
+        F.lit(0).alias("_all"), F.col("batch_id").cast("long").alias("batch_id"), F.col("row_id").cast("long").alias("row_id"),
+        "features", F.when(F.col("label") == 1, 1).otherwise(0).alias("spam"),
     )
-    packed = F.array_sort(F.collect_list(F.struct("batch_id", "rows")), lambda a, b: F.when(
-        a["batch_id"] < b["batch_id"], F.lit(-1)).when(a["batch_id"] > b["batch_id"], F.lit(1)).otherwise(F.lit(0)))
-    row = per_batch.groupBy().agg(packed.alias("packed")).select(
-        *[_fold_expr(F.col("packed"), s, dim).alias(str(m)) for m, s in enumerate(starts)]
-    ).first()
-    state = lambda s: (s["batch_id"], Centres([list(c) for c in s["c"]], list(s["n"]), list(s["spam"])))
-    return [[state(s) for s in row[str(m)]] for m in range(len(starts))]
+    steps = rows.groupBy("_all").applyInArrow(learn, STEP_TYPE).collect()
+    out: list[list[tuple[int, Centres]]] = [[] for _ in starts]
+    for s in sorted(steps, key=lambda s: s["batch_id"]):
+        out[s["model"]].append((s["batch_id"], Centres([list(c) for c in s["c"]], list(s["n"]), list(s["spam"]))))
+    return out
 
 
 def judge(rows: DataFrame, models: list[Centres], dim: int) -> list[tuple[float, float | None]]:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spamlane.functions.metrics import confusion_counts, metric_columns
+from spamlane.operators import kmeans as km
 from spamlane.operators import naive_bayes as nb
 from spamlane.plans import learner_jobs as LJ
 from spamlane.plans import learners as L
@@ -203,3 +204,11 @@ def test_kmeans_without_training_rows(spark, tiny, tmp_path):
     assert LJ.kmeans_start_comparison(spark, str(tmp_path)).collect() == []
     assert LJ.kmeans_state(spark, str(tmp_path)).collect() == []
     assert {r["prediction"] for r in LJ.kmeans_assign(spark, str(tmp_path)).collect()} == {None}
+
+
+def test_learners_fold_batches_from_the_state_before():
+    start = km.Centres([[0.0], [10.0]], [0, 0], [0, 0])
+    batches = [(3, np.array([[1.0], [3.0], [5.0]]), np.array([1, 0, 1])), (7, np.array([[9.0], [3.0]]), np.array([1, 0]))]
+    (b1, one), (b2, two) = km.fold(batches, start)
+    assert (b1, one.centroids, one.counts, one.spam_counts) == (3, [[3.0], [10.0]], [3, 0], [2, 0])
+    assert (b2, two.centroids, two.counts, two.spam_counts) == (7, [[3.0], [9.0]], [4, 1], [2, 1])
