@@ -6,8 +6,7 @@ w <- max(0, 1 - eta*alpha)*w + u*x; b <- b + u; t <- t + 1. t carries across bat
 
 The rule is sequential, so training runs as a chain of Spark jobs with the weights passed between
 them. Consecutive batches are packed into chunks of at most ``shard_rows`` training rows, and each
-chunk is folded in one task by Spark's ``aggregate`` over its sorted rows, emitting the state at every
-batch end: exact, with no per-row Python. A batch larger than ``shard_rows`` is folded in consecutive
+chunk is folded in one task over its sorted rows, emitting the state at every batch end. A batch larger than ``shard_rows`` is folded in consecutive
 ranges of its rows, with the weights handed on, so its size never changes the result. Only where
 ``shards_per_batch`` asks for it, shards start from the same weights, fold in parallel and are averaged
 by their size (iterative parameter mixing); t then advances by the largest shard.
@@ -19,6 +18,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,9 @@ from spamlane.operators.state_join import join_batch_state
 DEFAULT_ALPHA = 1e-4
 DEFAULT_SHARD_ROWS = 20_000
 STATE_TYPE = "array<struct<batch_id:bigint,w:array<double>,b:double,t:bigint>>"
+STATES = pa.schema({"n": pa.int64(), "states": pa.list_(pa.struct(
+    {"batch_id": pa.int64(), "w": pa.list_(pa.float64()), "b": pa.float64(), "t": pa.int64()}
+))})
 
 
 @dataclass
@@ -40,59 +43,41 @@ class LinearState:
         return cls([0.0] * dim, 0.0, 0)
 
 
-def _step(acc: Column, r: Column, alpha: float, dim: int) -> Column:
-    w, b, t = acc["w"], acc["b"], acc["t"]
-    x, y = r["x"], r["y"]
-    eta = F.lit(1.0) / (F.lit(alpha) * (F.lit(alpha ** -0.75) + t.cast("double")))
-    score = F.get(w, 0) * F.get(x, 0)
-    for j in range(1, dim):
-        score = score + F.get(w, j) * F.get(x, j)
-    u = F.when(y * (score + b) <= F.lit(1.0), eta * y).otherwise(F.lit(0.0))
-    decay = F.greatest(F.lit(0.0), F.lit(1.0) - eta * F.lit(alpha))
-    new_w = F.array(*[decay * F.get(w, j) + u * F.get(x, j) for j in range(dim)])
-    return new_w, b + u, t + 1
-
-
-def fold_expr(rows: Column, start: LinearState, alpha: float, dim: int) -> Column:
-    """Folds sorted struct(batch_id, row_id, x, y) rows from ``start``; returns the state after
-    each batch present, as an array of struct(batch_id, w, b, t)."""
-    init = F.struct(
-        F.array(*[F.lit(float(v)) for v in start.weights]).alias("w"),
-        F.lit(float(start.intercept)).alias("b"),
-        F.lit(int(start.t)).cast("long").alias("t"),
-        F.lit(None).cast("long").alias("cur"),
-        F.array().cast(STATE_TYPE).alias("out"),
+def fold(rows: Iterable[tuple], start: LinearState, alpha: float) -> list[dict]:
+    """Learns from sorted (batch_id, row_id, x, y) rows, one after the other, from ``start``; returns the state after
+    each batch present."""
+    w, b, t = list(start.weights), float(start.intercept), int(start.t)
+    dims, cur, out = range(1, len(w)), None, []
+    for batch, _, x, y in rows:
+        if cur is not None and cur != batch:
+            out.append({"batch_id": cur, "w": w, "b": b, "t": t})
+        cur = batch
+        eta = 1.0 / (alpha * (alpha ** -0.75 + t))
+        score = w[0] * x[0]
+        for j in dims:
+            score += w[j] * x[j]
+        u = eta * y if y * (score + b) <= 1.0 else 0.0
+        decay = max(0.0, 1.0 - eta * alpha)
+        w, b, t = [decay * v + u * z for v, z in zip(w, x)], b + u, t + 1
+    if cur is not None:
+        out.append({"batch_id": cur, "w": w, "b": b, "t": t})
+    return out
+
+
+def _fold_rows(rows: DataFrame, start: LinearState, alpha: float, group: Column | None = None) -> list:
+    """For each group, or all rows together, their number and the states after each of their batches; nothing
+    without rows. A group is folded in one task."""
+
+    def learn(part: pa.Table) -> pa.Table:
+        ordered = sorted(zip(*[part.column(c).to_pylist() for c in ("batch_id", "row_id", "features", "y")]))
+        return pa.Table.from_pylist([{"n": len(ordered), "states": fold(ordered, start, alpha)}], STATES)
+
+    keyed = rows.select(
+        (F.lit(0) if group is None else group).alias("_shard"), F.col("batch_id").cast("long").alias("batch_id"),
+        F.col("row_id").cast("long").alias("row_id"), "features",
+        F.when(F.col("label") == 1, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("y"),
     )
-
-    def snapshot(acc: Column) -> Column:
-        return F.array(F.struct(acc["cur"].alias("batch_id"), acc["w"].alias("w"), acc["b"].alias("b"), acc["t"].alias("t")))
-
-    def merge(acc: Column, r: Column) -> Column:
-        ended = acc["cur"].isNotNull() & (acc["cur"] != r["batch_id"])
-        out = F.when(ended, F.concat(acc["out"], snapshot(acc))).otherwise(acc["out"])
-        new_w, new_b, new_t = _step(acc, r, alpha, dim)
-        return F.struct(new_w.alias("w"), new_b.alias("b"), new_t.alias("t"), r["batch_id"].alias("cur"), out.alias("out"))
-
-    def finish(acc: Column) -> Column:
-        return F.when(acc["cur"].isNotNull(), F.concat(acc["out"], snapshot(acc))).otherwise(acc["out"])
-
-    return F.aggregate(rows, init, merge, finish)
-
-
-def _row_struct(label_col: str = "label") -> Column:
-    return F.struct(
-        F.col("batch_id").cast("long").alias("batch_id"),
-        F.col("row_id").cast("long").alias("row_id"),
-        F.col("features").alias("x"),
-        F.when(F.col(label_col) == 1, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("y"),
-    )
-
-
-def _fold_rows(rows: DataFrame, start: LinearState, alpha: float, dim: int, group: Column | None = None) -> list:
-    packed = F.array_sort(F.collect_list(_row_struct()))
-    grouped = rows.groupBy(group.alias("_shard")) if group is not None else rows.groupBy()
-    cols = [F.count(F.lit(1)).alias("n"), fold_expr(packed, start, alpha, dim).alias("states")]
-    return grouped.agg(*cols).collect()
+    return keyed.groupBy("_shard").applyInArrow(learn, f"n long, states {STATE_TYPE}").collect()
 
 
 def plan_chunks(counts: Iterable[tuple[int, int]], shard_rows: int) -> Iterator[list[tuple[int, int]]]:
@@ -147,13 +132,13 @@ def train_batches(
         shards = shards_per_batch or (1 if n <= shard_rows else math.ceil(n / shard_rows))
         after: dict[int, tuple[LinearState, int]] = {}
         if not shards_per_batch:
-            for (row,) in _ranges(part, shards, lambda piece: _fold_rows(piece, state, alpha, dim)):
-                for s in row["states"]:
+            for found in _ranges(part, shards, lambda piece: _fold_rows(piece, state, alpha)):
+                for s in (s for row in found for s in row["states"]):
                     state = LinearState(list(s["w"]), s["b"], s["t"])
                     after[s["batch_id"]] = (state, 1)
         else:
             shard = F.pmod(F.xxhash64(F.lit(seed), F.col("row_id")), F.lit(shards))
-            results = _fold_rows(part, state, alpha, dim, group=shard)
+            results = _fold_rows(part, state, alpha, group=shard)
             total = sum(r["n"] for r in results)
             ends = [r["states"][-1] for r in results]
             w = [sum(r["n"] * e["w"][j] for r, e in zip(results, ends)) / total for j in range(dim)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from spamlane.functions.metrics import confusion_counts, metric_columns
 from spamlane.operators import kmeans as km
 from spamlane.operators import naive_bayes as nb
+from spamlane.operators import sgd
 from spamlane.plans import learner_jobs as LJ
 from spamlane.plans import learners as L
 from spamlane.session import new_run_dir, read_table
@@ -212,3 +213,7 @@ def test_learners_fold_batches_from_the_state_before():
     (b1, one), (b2, two) = km.fold(batches, start)
     assert (b1, one.centroids, one.counts, one.spam_counts) == (3, [[3.0], [10.0]], [3, 0], [2, 0])
     assert (b2, two.centroids, two.counts, two.spam_counts) == (7, [[3.0], [9.0]], [4, 1], [2, 1])
+    states = sgd.fold([(3, 1, [1.0], 1.0), (3, 2, [1.0], 1.0), (7, 3, [1.0], -1.0)], sgd.LinearState([0.0]), 1.0)
+    # Steps of 1, 1/2 and 1/3. The second row is classified well enough to change nothing but the weight's decay.
+    assert [(s["batch_id"], s["t"]) for s in states] == [(3, 2), (7, 3)]
+    assert np.allclose([*states[0]["w"], states[0]["b"]], [0.5, 1.0]) and np.allclose([*states[1]["w"], states[1]["b"]], [0.0, 2 / 3])
