@@ -217,3 +217,13 @@ def test_learners_fold_batches_from_the_state_before():
     # Steps of 1, 1/2 and 1/3. The second row is classified well enough to change nothing but the weight's decay.
     assert [(s["batch_id"], s["t"]) for s in states] == [(3, 2), (7, 3)]
     assert np.allclose([*states[0]["w"], states[0]["b"]], [0.5, 1.0]) and np.allclose([*states[1]["w"], states[1]["b"]], [0.0, 2 / 3])
+
+
+def test_rows_are_kept_in_batch_order_for_the_learners(spark, tmp_path):
+    rows = spark.range(4000).selectExpr(
+        "id row_id", "id % 40 batch_id", "array(double(id)) features", "0 label", "id % 5 = 0 holdout"
+    )
+    ordered = L.in_batch_order(rows, f"{tmp_path}/ordered")
+    spans = ordered.groupBy(F.input_file_name()).agg(F.min("batch_id").alias("low"), F.max("batch_id").alias("high")).orderBy("low", "high").collect()
+    assert ordered.count() == 4000 and all(a["high"] <= b["low"] for a, b in zip(spans, spans[1:]))
+    assert [r[0] for r in spark.read.parquet(ordered.inputFiles()[0]).select("batch_id").collect()][:100] == [spans[0]["low"]] * 100
