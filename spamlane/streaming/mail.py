@@ -34,7 +34,8 @@ def spam_by_day(spark: SparkSession, source_dir: str, run_dir: str, max_files_pe
     )
 
     def process(table: DataFrame, epoch_id: int) -> None:
-        table.coalesce(1).write.mode("overwrite").parquet(f"{run_dir}/days/epoch={epoch_id}")
+        # Not coalesced: that would put the state of all days' partitions into one task.
+        table.repartition(1).write.mode("overwrite").parquet(f"{run_dir}/days/epoch={epoch_id}")
 
     run_available(days, process, f"{run_dir}/checkpoint", output_mode="complete")
     try:

@@ -40,6 +40,16 @@ def test_days_follow_late_mail_and_restarts(spark):
     assert {r[0]: tuple(r)[1:] for r in again.collect()} == got
 
 
+def test_day_counts_stay_spread_over_tasks(spark, monkeypatch):
+    root, runs, run = tempfile.mkdtemp(prefix="spamlane-days-"), [], mail.run_available
+    monkeypatch.setattr(mail, "run_available", lambda *a, **kw: runs.append(run(*a, **kw)))
+    spark.createDataFrame(MAIL, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{root}/in")
+    mail.spam_by_day(spark, f"{root}/in", f"{root}/job")
+    jobs = spark.sparkContext.statusTracker()
+    stages = {s for job in jobs.getJobIdsForGroup(str(runs[0].runId)) for s in jobs.getJobInfo(job).stageIds}
+    assert max(jobs.getStageInfo(s).numTasks for s in stages) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def plain_odds(words):
     """Log-odds of a list of words by the filter trained on the accepted emails of MAIL."""
     spam = ["win", "prize", "prize", "inside"] * 2 + ["nan", "prize"]
