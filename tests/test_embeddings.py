@@ -91,3 +91,12 @@ def test_pretrained_features_look_every_email_up_once(spark):
         (b, i, i % 2, *[float(i > 0)] * 5, *[0.5] * 5) for b in (1, 2) for i in range(4)
     }
     assert read.value == len(rows)
+
+
+def test_only_sampled_emails_are_cut_into_bigrams(spark, sf0001, monkeypatch):
+    saved, save = [], FJ.materialize
+    monkeypatch.setattr(FJ, "materialize", lambda df, path: saved.append(save(df, path)) or saved[-1])
+    fitted = FJ.word2vec_fit_sampled(spark, sf0001, max_sentences=20)
+    n = FJ.read_table(spark, sf0001, "messages").count()
+    assert 0 < saved[0].count() < n
+    assert fitted.select("sample_fraction").distinct().collect() == [(20 / n,)]
