@@ -100,3 +100,9 @@ def test_only_sampled_emails_are_cut_into_bigrams(spark, sf0001, monkeypatch):
     n = FJ.read_table(spark, sf0001, "messages").count()
     assert 0 < saved[0].count() < n
     assert fitted.select("sample_fraction").distinct().collect() == [(20 / n,)]
+
+
+def test_batches_are_sorted_before_they_grow_to_bigrams(spark, sf0001):
+    vectors = group_document_vectors(FJ.batch_bigrams(spark, sf0001, 10), ["source_file", "batch_no"], FJ.TEXT_FIELDS, 1)
+    plan = vectors._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("transform(") < plan.index("Sort [")
