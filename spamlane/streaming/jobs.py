@@ -135,15 +135,13 @@ class EnvelopeStreamTrainer:
         self.store.check_params({**model.params(), "seed": seed, "train_share": train_share, "featurizer": featurizer})
 
     def _features(self, accepted: DataFrame, epoch_id: int) -> DataFrame:
-        from spamlane.plans.featurize_jobs import per_batch_features
+        from spamlane.plans.featurize_jobs import per_batch_features, pretrained_features
 
         cols = ["msg_id", "file_name", "row_key", "label_value", "subject_bigrams", "body_bigrams"]
+        emails, folder = accepted.select(*cols), f"{self.run_dir}/features/epoch={epoch_id}"
         if self.vectors is None:
-            return per_batch_features(self.spark, accepted.select(*cols), ["file_name"], f"{self.run_dir}/features/epoch={epoch_id}", self.seed)
-        vcols = ["subject_vector", "body_vector"]
-        dv = X.document_vectors(accepted.select(*cols), self.vectors, ["msg_id"], carry=["file_name", "row_key", "label_value"])
-        scaled = X.apply_minmax(dv, X.fit_minmax(dv, vcols, group_cols=["file_name"]), vcols, group_cols=["file_name"])
-        return scaled.select("msg_id", "file_name", "row_key", "label_value", X.assemble(scaled).alias("features"))
+            return per_batch_features(self.spark, emails, ["file_name"], folder, self.seed)
+        return pretrained_features(emails, self.vectors, ["row_key"], ["file_name"], folder)
 
     def process(self, lines: DataFrame, epoch_id: int) -> None:
         parsed = V.parse(lines.dropDuplicates(["file_name"])).persist()
