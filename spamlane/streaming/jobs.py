@@ -220,7 +220,8 @@ def ingest_envelopes(spark: SparkSession, source_dir: str, run_dir: str, max_fil
         decoded = V.split(fresh)
         _projected(decoded.records).write.mode("overwrite").parquet(f"{run_dir}/emails/epoch={epoch_id}")
         decoded.quarantine.write.mode("overwrite").parquet(f"{run_dir}/quarantine/epoch={epoch_id}")
-        fresh.select("file_name").write.mode("overwrite").parquet(f"{run_dir}/files/epoch={epoch_id}")
+        # Every later micro-batch reads these names again, so they are kept in one file.
+        fresh.select("file_name").coalesce(1).write.mode("overwrite").parquet(f"{run_dir}/files/epoch={epoch_id}")
         fresh.unpersist()
 
     run_available(envelope_files(spark, source_dir, max_files_per_trigger), process, f"{run_dir}/checkpoint")

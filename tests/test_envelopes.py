@@ -1,6 +1,7 @@
 import json
 import math
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -74,3 +75,15 @@ def test_replayed_folder_is_read_back_in_order(spark, sf0001, tmp_path):
     messages = spark.read.parquet(f"{sf0001}/messages.parquet")
     columns = ["length", "subject", "body", "label"]
     assert sorted(map(tuple, read.select(columns).collect())) == sorted(map(tuple, project(messages).select(columns).collect()))
+
+
+def test_ingest_keeps_the_names_of_a_micro_batch_in_one_file(spark, tmp_path):
+    # Made-up envelopes.
+    Path(tmp_path, "in").mkdir()
+    for k in range(12):
+        Path(tmp_path, "in", f"mail-{k:02d}.json").write_text('{"0": {"feature0": "a", "feature1": "b", "feature2": "ham"}}')
+    for _ in range(2):
+        assert jobs.ingest_envelopes(spark, f"{tmp_path}/in", f"{tmp_path}/run", max_files_per_trigger=6).count() == 12
+    for epoch in (0, 1):
+        (names,) = Path(tmp_path, f"run/files/epoch={epoch}").glob("*.parquet")
+        assert spark.read.parquet(str(names)).count() == 6
