@@ -106,3 +106,19 @@ def test_batches_are_sorted_before_they_grow_to_bigrams(spark, sf0001):
     vectors = group_document_vectors(FJ.batch_bigrams(spark, sf0001, 10), ["source_file", "batch_no"], FJ.TEXT_FIELDS, 1)
     plan = vectors._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.index("transform(") < plan.index("Sort [")
+
+
+def test_skip_gram_equals_a_plain_calculation():
+    words, draws = np.random.default_rng(4).integers(0, 6, 40), np.random.default_rng(9)
+    vectors, outputs = (draws.random((6, 5)) - 0.5) / 5, np.zeros((6, 5))
+    reach = draws.integers(1, 3, 40)
+    pairs = [(c, n) for c in range(40) for d in (1, 2) for n in (c + d, c - d) if 0 <= n < 40 and c // 5 == n // 5 and reach[c] >= d]
+    for at in range(0, len(pairs), 16):
+        by, out_by, some = np.zeros((6, 5)), np.zeros((6, 5)), pairs[at : at + 16]
+        for (c, n), others in zip(some, words[draws.integers(0, 40, (len(some), 5))]):
+            for target, wanted in [(words[n], 1), *[(o, 0) for o in others if o != words[n]]]:
+                error = 0.025 * (wanted - 1 / (1 + np.exp(-vectors[words[c]] @ outputs[target])))
+                by[words[c]] += error * outputs[target]
+                out_by[target] += error * vectors[words[c]]
+        vectors, outputs = vectors + np.clip(by, -1, 1), outputs + np.clip(out_by, -1, 1)
+    assert np.allclose(skip_gram(words, np.full(8, 5), 6, seed=9, window=2, step=16), vectors, rtol=1e-9, atol=1e-12)
